@@ -98,7 +98,7 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
 
 def ntz_from_epoch_seconds(seconds: str | Column) -> Column:
     """The wall-clock ``timestamp_ntz`` that is ``seconds`` after 1970-01-01 00:00."""
-    return F.timestampadd("SECOND", _col(seconds), F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("SECOND", _col(seconds), F.expr(_EPOCH_NTZ))
 
 
 def day_label(d: str | Column) -> Column:

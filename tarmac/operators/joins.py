@@ -69,8 +69,10 @@ def _cover_blocks(a: Column, b: Column) -> Column:
     levels = F.sequence(F.lit(0), n_levels)
 
     def blocks(k):
-        lo = -F.shiftright(-a, k)
-        hi = F.shiftright(b + 1, k)
+        # Division by a power of two is exact in double precision for leaf numbers below 2**53.
+        scale = F.pow(F.lit(2.0), k)
+        lo = F.ceil(a / scale).cast("long")
+        hi = F.floor((b + 1) / scale).cast("long")
         left_blk = F.when((lo < hi) & ((lo % 2) != 0), F.struct(k.alias("lvl"), lo.alias("blk")))
         right_blk = F.when((lo < hi) & ((hi % 2) != 0), F.struct(k.alias("lvl"), (hi - 1).alias("blk")))
         return F.array(left_blk, right_blk)
@@ -80,7 +82,8 @@ def _cover_blocks(a: Column, b: Column) -> Column:
 
 def _probe_blocks(c: Column, max_level: int) -> Column:
     levels = F.sequence(F.lit(0), F.lit(max_level))
-    return F.transform(levels, lambda k: F.struct(k.alias("lvl"), F.shiftright(c, k).alias("blk")))
+    return F.transform(levels, lambda k: F.struct(
+        k.alias("lvl"), F.floor(c / F.pow(F.lit(2.0), k)).cast("long").alias("blk")))
 
 
 def interval_point_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str],

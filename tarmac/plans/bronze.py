@@ -199,3 +199,27 @@ def bronze_ingest(spark: SparkSession, flights: DataFrame, gpu: DataFrame, pca:
         except Exception as exc:  # reported to the caller, who decides to rerun
             errors[name] = exc
     return errors
+
+
+def late_rows(source: DataFrame, loaded: DataFrame, mark: dt.date | None,
+              ts_col: str = "estimated_time_of_departure") -> DataFrame:
+    """Distinct source rows that no incremental load will pick up, with their copy counts.
+
+    A row qualifies when it is undated or dated on or before the mark, and no
+    loaded row equals it in every source column (NULL equal to NULL).  Copies
+    are counted before the shuffle; the anti join probes distinct loaded rows.
+    """
+    cols = source.columns
+    date = F.to_date(F.col(ts_col))
+    cond = F.col(ts_col).isNull() if mark is None else (F.col(ts_col).isNull() | (date <= F.lit(mark)))
+    counted = source.where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
+    seen = loaded.select(*cols).distinct()
+    on = [counted[c].eqNullSafe(seen[c]) for c in cols]
+    return counted.join(seen, on=on, how="left_anti")
+
+
+def future_departures(source: DataFrame, run_date: dt.date, horizon_days: int,
+                      ts_col: str = "estimated_time_of_departure") -> DataFrame:
+    """Rows departing more than ``horizon_days`` after ``run_date``, with ``days_ahead``."""
+    days = F.datediff(F.to_date(F.col(ts_col)), F.lit(run_date).cast("date"))
+    return source.where(days > horizon_days).withColumn("days_ahead", days.cast("int"))

@@ -51,6 +51,6 @@ def gold_airline_summary(gold: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("flight_id").alias("n_flights"),
         F.countDistinct(event).alias("n_events"),
-        F.sum(F.col("device_id").isNull().cast("long")).alias("n_without_usage"),
-        F.sum(no_route.cast("long")).alias("n_without_route"),
+        F.count_if(F.col("device_id").isNull()).alias("n_without_usage"),
+        F.count_if(no_route).alias("n_without_route"),
     )
