@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.functions.temporal import minutes_between, shift_timezone
 from tarmac.functions.measures import turnaround_flag
@@ -42,16 +41,20 @@ def silver_usage_build(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_table(spark, wh.silver_usage)
 
 
-SILVER_USAGE_BUILD_SQL = """
+def silver_usage_sql(gpu: str, pca: str) -> str:
+    """DuckDB SQL of silver usage over two feed relations that carry ``DataLoadDate``."""
+    return f"""
 WITH u AS (
-  SELECT device_id, airline_id, gate_id, event_start_time, event_end_time, operator_note, 'GPU' AS type_of_event FROM gpu_dataset
+  SELECT device_id, airline_id, gate_id, event_start_time, event_end_time, operator_note, DataLoadDate,
+         'GPU' AS type_of_event FROM {gpu} g
   UNION ALL
-  SELECT device_id, airline_id, gate_id, event_start_time, event_end_time, operator_note, 'PCA' FROM pca_dataset
+  SELECT device_id, airline_id, gate_id, event_start_time, event_end_time, operator_note, DataLoadDate,
+         'PCA' FROM {pca} p
 ), s AS (
   SELECT device_id, airline_id, gate_id,
          timezone('Asia/Kolkata', timezone('UTC', event_start_time - INTERVAL 1 HOUR)) AS event_start_time,
          timezone('Asia/Kolkata', timezone('UTC', event_end_time - INTERVAL 1 HOUR)) AS event_end_time,
-         operator_note, DATE '2026-06-01' AS DataLoadDate, type_of_event
+         operator_note, DataLoadDate, type_of_event
   FROM u
 ), m AS (
   SELECT *, date_diff('second', event_start_time, event_end_time) / 60.0 AS usage_in_mins FROM s
@@ -63,6 +66,14 @@ FROM m
 """
 
 
+def stamped_sql(table: str) -> str:
+    """A source table stamped with the run date, as a DuckDB relation."""
+    return f"(SELECT *, DATE '2026-06-01' AS DataLoadDate FROM {table})"
+
+
+SILVER_USAGE_BUILD_SQL = silver_usage_sql(stamped_sql("gpu_dataset"), stamped_sql("pca_dataset"))
+
+
 def silver_usage_from_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Silver usage from the power feed's monthly bucket (a parameter) and the air feed."""
     wh = Warehouse.fresh(spark, "silver-usage-bucket")
@@ -74,26 +85,8 @@ def silver_usage_from_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_table(spark, wh.silver_usage)
 
 
-SILVER_USAGE_FROM_BUCKET_SQL = """
-WITH u AS (
-  SELECT device_id, airline_id, gate_id, event_start_time, event_end_time, operator_note, DataLoadDate, 'GPU' AS type_of_event
-  FROM gpu_dataset_monthly WHERE load_month = 'may2026'
-  UNION ALL
-  SELECT device_id, airline_id, gate_id, event_start_time, event_end_time, operator_note, DATE '2026-06-01', 'PCA' FROM pca_dataset
-), s AS (
-  SELECT device_id, airline_id, gate_id,
-         timezone('Asia/Kolkata', timezone('UTC', event_start_time - INTERVAL 1 HOUR)) AS event_start_time,
-         timezone('Asia/Kolkata', timezone('UTC', event_end_time - INTERVAL 1 HOUR)) AS event_end_time,
-         operator_note, DataLoadDate, type_of_event
-  FROM u
-), m AS (
-  SELECT *, date_diff('second', event_start_time, event_end_time) / 60.0 AS usage_in_mins FROM s
-)
-SELECT *, CASE WHEN airline_id IS NULL THEN 'discarded'
-               WHEN usage_in_mins >= 5 AND usage_in_mins <= 500 THEN 'normal'
-               ELSE 'abnormal' END AS operation_flag
-FROM m
-"""
+SILVER_USAGE_FROM_BUCKET_SQL = silver_usage_sql(
+    "(SELECT * FROM gpu_dataset_monthly WHERE load_month = 'may2026')", stamped_sql("pca_dataset"))
 
 
 def silver_flights_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +97,9 @@ def silver_flights_build(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_table(spark, wh.silver_flights)
 
 
-SILVER_FLIGHTS_BUILD_SQL = """
+def silver_flights_sql(flights: str) -> str:
+    """DuckDB SQL of silver flights over a flight relation that carries ``DataLoadDate``."""
+    return f"""
 WITH s AS (
   SELECT flight_id, airline_id, gate_id,
     timezone('Asia/Kolkata', timezone('UTC', estimated_time_of_arrival - INTERVAL 1 HOUR)) AS estimated_time_of_arrival,
@@ -113,8 +108,8 @@ WITH s AS (
     timezone('Asia/Kolkata', timezone('UTC', take_off_time - INTERVAL 1 HOUR)) AS take_off_time,
     timezone('Asia/Kolkata', timezone('UTC', on_block_time - INTERVAL 1 HOUR)) AS on_block_time,
     timezone('Asia/Kolkata', timezone('UTC', off_block_time - INTERVAL 1 HOUR)) AS off_block_time,
-    DATE '2026-06-01' AS DataLoadDate
-  FROM flight_schedule_data
+    DataLoadDate
+  FROM {flights} src
 ), m AS (
   SELECT *,
     date_diff('second', on_block_time, take_off_time) / 60.0 AS turnaround_time,
@@ -131,6 +126,9 @@ FROM m
 """
 
 
+SILVER_FLIGHTS_BUILD_SQL = silver_flights_sql(stamped_sql("flight_schedule_data"))
+
+
 def silver_routes_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the silver route table (every timestamp shifted once) and store it (overwrite)."""
     wh = Warehouse.fresh(spark, "silver-routes")
@@ -139,13 +137,18 @@ def silver_routes_build(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_table(spark, wh.silver_routes)
 
 
-SILVER_ROUTES_BUILD_SQL = """
+def silver_routes_sql(routes: str) -> str:
+    """DuckDB SQL of silver routes over a route relation that carries ``DataLoadDate``."""
+    return f"""
 SELECT airline_id, timezone('Asia/Kolkata', timezone('UTC', take_off_time - INTERVAL 1 HOUR)) AS take_off_time,
-       source, destination, type_of_flight, DATE '2026-06-01' AS DataLoadDate
-FROM location_reference_data
+       source, destination, type_of_flight, DataLoadDate
+FROM {routes} src
 """
 
 
+SILVER_ROUTES_BUILD_SQL = silver_routes_sql(stamped_sql("location_reference_data"))
+
+
 def schedule_time_shift(spark: SparkSession, folder: str) -> DataFrame:
     """The six flight times re-expressed from fixed UTC+1 to Indian wall-clock time."""
     return shift_timezone(load(spark, folder, FLIGHTS), FLIGHT_TIME_COLUMNS).select(*FLIGHT_COLUMNS)
