@@ -11,8 +11,8 @@ the route projection are each made distinct first.  For a fixed flight row
 the matching usage rows share its keys, so distinct inputs give distinct
 output rows; the final 23-column aggregate over the fan-out is not needed.
 Routes are joined before the fan-out, since their keys are flight columns.
-Both joins go through :func:`left_join_split` so a hot airline and gate can be
-split by adaptive execution on either side.
+The usage join goes through :func:`left_join_split` so a hot airline and gate
+can be split by adaptive execution on either side.
 """
 
 from __future__ import annotations
@@ -40,9 +40,13 @@ def _distinct_with_keys(df: DataFrame, keys: list[str], cols: list[str]) -> Data
 
 
 def join_routes(flights: DataFrame, routes: DataFrame) -> DataFrame:
-    """Left join on airline and exact (shifted) take-off time, adding the route columns."""
-    return left_join_split(flights, _distinct_with_keys(routes, ROUTE_KEYS, ROUTE_GOLD_COLUMNS), ROUTE_KEYS,
-                           ROUTE_GOLD_COLUMNS)
+    """Left join on airline and exact (shifted) take-off time, adding the route columns.
+
+    A take-off instant carries a handful of routes at most, so this join has
+    no hot key and is a plain left outer join.
+    """
+    r = _distinct_with_keys(routes, ROUTE_KEYS, ROUTE_GOLD_COLUMNS)
+    return flights.join(r, ROUTE_KEYS, "left").select(*flights.columns, *ROUTE_GOLD_COLUMNS)
 
 
 def join_usage(flights: DataFrame, usage: DataFrame, during_block: bool = False) -> DataFrame:
