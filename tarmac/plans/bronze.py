@@ -73,29 +73,40 @@ def _load_tag(run_date: dt.date) -> str:
 def read_mark(spark: SparkSession, target: str, run_date: dt.date,
               ts_col: str = "estimated_time_of_departure") -> dt.date | None:
     """The bronze mark, ignoring a stopped (uncommitted) attempt of this run."""
+    return read_mark_and_count(spark, target, run_date, ts_col)[0]
+
+
+def read_mark_and_count(spark: SparkSession, target: str, run_date: dt.date,
+                        ts_col: str = "estimated_time_of_departure") -> tuple[dt.date | None, int]:
+    """The bronze mark and the committed row count, in one pass over the table."""
     df = storage.read_table(spark, target)
     if not storage.load_done(spark, target, _load_tag(run_date)):
         df = df.where(F.col(LOAD_DATE) != F.lit(run_date))
-    return high_water_mark(df, ts_col).first()["max_date"]
+    row = df.agg(F.max(F.to_date(F.col(ts_col))).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    return row["m"], int(row["n"])
 
 
 def incremental_load(spark: SparkSession, source: DataFrame, target: str, run_date: dt.date,
-                     ts_col: str = "estimated_time_of_departure") -> int | None:
+                     ts_col: str = "estimated_time_of_departure", stats: dict | None = None) -> int | None:
     """Append to ``target`` the source rows departing after its latest departure date.
 
     The target is created when missing (checked explicitly), and then every row
     is loaded, undated ones included.  New source columns widen the target.
     Rows keep their values and repeats.  Returns the number of appended rows,
-    or None when this run date's load had already completed.  Read and write
-    errors propagate.
+    or None when this run date's load had already completed.  ``stats``, when
+    given, receives ``rows_before`` (committed rows read with the mark).  Read
+    and write errors propagate.
     """
     tag = _load_tag(run_date)
+    before = 0
     if storage.table_exists(spark, target):
         if storage.load_done(spark, target, tag):
             return None
-        mark = read_mark(spark, target, run_date, ts_col)
+        mark, before = read_mark_and_count(spark, target, run_date, ts_col)
     else:
         mark = None
+    if stats is not None:
+        stats["rows_before"] = before
     rows, counted = counted_rows(stamp_load_date(incremental_filter(source, mark, ts_col), run_date))
     storage.replace_partition(spark, rows, target, {LOAD_DATE: run_date}, [LOAD_DATE])
     n = counted()

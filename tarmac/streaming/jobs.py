@@ -23,7 +23,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from tarmac.functions.temporal import shift_timezone
 from tarmac.sources.feeds import USAGE_TIME_COLUMNS
@@ -87,9 +86,8 @@ def read_gate_usage_windows(spark: SparkSession, target: str) -> DataFrame:
     """Current value of every window: the row of the newest batch that changed it."""
     df = spark.read.parquet(target)
     keys = ["gate_id", "type_of_event", "window_start"]
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return df.withColumn("__newest", newest).where(F.col("batch_id") == F.col("__newest")).select(
-        *keys, "n_sessions", "total_mins")
+    latest = F.max_by(F.struct("n_sessions", "total_mins"), "batch_id").alias("v")
+    return df.groupBy(*keys).agg(latest).select(*keys, "v.n_sessions", "v.total_mins")
 
 
 def refresh_gold(spark: SparkSession, flights_silver: DataFrame, usage_silver: DataFrame,
