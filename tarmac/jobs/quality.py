@@ -153,3 +153,47 @@ FROM s a JOIN s b ON a.device_id = b.device_id
  AND a.event_start_time < b.event_end_time AND b.event_start_time < a.event_end_time
 """
 
+
+
+# Distinct on-block flights in Indian time, as DuckDB SQL.
+_ON_BLOCK_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flight_schedule_data),
+f AS (SELECT flight_id, airline_id, gate_id,
+        timezone('Asia/Kolkata', timezone('UTC', on_block_time - INTERVAL 1 HOUR)) AS on_block_time,
+        timezone('Asia/Kolkata', timezone('UTC', off_block_time - INTERVAL 1 HOUR)) AS off_block_time
+      FROM d),
+b AS (SELECT * FROM f WHERE gate_id IS NOT NULL AND on_block_time IS NOT NULL AND off_block_time IS NOT NULL
+      AND off_block_time > on_block_time)
+"""
+
+
+def gate_double_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of different flights on block at the same gate at overlapping times."""
+    return quality.gate_double_occupancy(load(spark, folder, FLIGHTS))
+
+
+GATE_DOUBLE_OCCUPANCY_SQL = _ON_BLOCK_SQL + """
+SELECT a.gate_id, a.flight_id AS first_flight, a.on_block_time AS first_on, a.off_block_time AS first_off,
+       b2.flight_id AS second_flight, b2.on_block_time AS second_on, b2.off_block_time AS second_off,
+       date_diff('microsecond', b2.on_block_time, least(a.off_block_time, b2.off_block_time)) / 60000000.0 AS overlap_mins
+FROM b a JOIN b b2 ON a.gate_id = b2.gate_id AND a.flight_id <> b2.flight_id
+ AND b2.on_block_time < a.off_block_time AND a.on_block_time <= b2.on_block_time
+ AND (a.on_block_time < b2.on_block_time OR a.flight_id < b2.flight_id)
+"""
+
+
+def usage_outside_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage sessions that start while no flight of their airline is on block at their gate."""
+    return quality.usage_outside_block(load(spark, folder, FLIGHTS), _usage(spark, folder))
+
+
+USAGE_OUTSIDE_BLOCK_SQL = _ON_BLOCK_SQL + f""",
+u0 AS ({_USAGE_SQL}),
+u AS (SELECT DISTINCT type_of_event, device_id, airline_id, gate_id,
+        timezone('Asia/Kolkata', timezone('UTC', event_start_time - INTERVAL 1 HOUR)) AS event_start_time,
+        timezone('Asia/Kolkata', timezone('UTC', event_end_time - INTERVAL 1 HOUR)) AS event_end_time
+      FROM u0 WHERE airline_id IS NOT NULL AND gate_id IS NOT NULL)
+SELECT *, date_diff('second', event_start_time, event_end_time) / 60.0 AS usage_in_mins FROM u
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.airline_id = u.airline_id AND b.gate_id = u.gate_id
+                  AND u.event_start_time BETWEEN b.on_block_time AND b.off_block_time)
+"""

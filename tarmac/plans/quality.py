@@ -116,3 +116,52 @@ def device_overlapping_sessions(usage: DataFrame) -> DataFrame:
     return pairs.where(ordered & overlap).select("device_id", "first_start", "first_end", "second_start",
                                                  "second_end")
 
+
+
+def _on_block_flights(flights: DataFrame) -> DataFrame:
+    from tarmac.functions.temporal import shift_timezone
+    from tarmac.sources.feeds import FLIGHT_TIME_COLUMNS
+
+    f = shift_timezone(flights.select(*FLIGHT_COLUMNS).distinct(), FLIGHT_TIME_COLUMNS)
+    return f.where(F.col("gate_id").isNotNull() & F.col("on_block_time").isNotNull()
+                   & F.col("off_block_time").isNotNull() & (F.col("off_block_time") > F.col("on_block_time")))
+
+
+def gate_double_occupancy(flights: DataFrame) -> DataFrame:
+    """Pairs of different flights on block at the same gate at overlapping times (Indian time).
+
+    Each flight probes, with its on-block time, the on-block intervals that
+    contain it; a pair is reported once, the flight that blocked in first
+    (then the lower id) first.
+    """
+    f = _on_block_flights(flights).select("gate_id", "flight_id", "on_block_time", "off_block_time")
+    first = f.select("gate_id", F.col("flight_id").alias("first_flight"), F.col("on_block_time").alias("first_on"),
+                     F.col("off_block_time").alias("first_off"))
+    second = f.select("gate_id", F.col("flight_id").alias("second_flight"),
+                      F.col("on_block_time").alias("second_on"), F.col("off_block_time").alias("second_off"))
+    pairs = interval_point_join(first, second, ["gate_id"], "first_on", "first_off", "second_on")
+    ordered = (F.col("first_on") < F.col("second_on")) | (
+        (F.col("first_on") == F.col("second_on")) & (
+            (F.col("first_flight") < F.col("second_flight"))
+            | ((F.col("first_flight") == F.col("second_flight")) & (F.col("first_off") < F.col("second_off")))))
+    overlap = (F.col("second_on") < F.col("first_off")) & (F.col("first_flight") != F.col("second_flight"))
+    overlap_mins = micros_between(F.col("second_on"), F.least("first_off", "second_off")) / F.lit(60_000_000.0)
+    return pairs.where(ordered & overlap).select(
+        "gate_id", "first_flight", "first_on", "first_off", "second_flight", "second_on", "second_off",
+        overlap_mins.alias("overlap_mins"))
+
+
+def usage_outside_block(flights: DataFrame, usage: DataFrame) -> DataFrame:
+    """Distinct usage sessions whose (shifted) start falls in no on-block interval of a flight
+    of the same airline at the same gate; they are billed to no turnaround."""
+    from tarmac.functions.temporal import minutes_between, shift_timezone
+    from tarmac.sources.feeds import USAGE_TIME_COLUMNS
+
+    cols = ["type_of_event", "device_id", "airline_id", "gate_id", "event_start_time", "event_end_time"]
+    u = shift_timezone(usage.select(*cols), USAGE_TIME_COLUMNS).where(
+        F.col("airline_id").isNotNull() & F.col("gate_id").isNotNull()).distinct()
+    f = _on_block_flights(flights).where(F.col("airline_id").isNotNull()).select(
+        "airline_id", "gate_id", "on_block_time", "off_block_time")
+    covered = interval_point_join(f, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time")
+    outside = u.subtract(covered.select(*cols))
+    return outside.withColumn("usage_in_mins", minutes_between("event_start_time", "event_end_time"))
