@@ -63,3 +63,13 @@ def table_profile(layer: str, name: str, df: DataFrame, n_rows: int | None = Non
     return counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "n_rows",
                           F.lit(len(cols)).cast("int").alias("n_columns"),
                           F.array(*[F.lit(c) for c in cols]).alias("column_names"))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows equal in every column collapse to one; NULLs compare equal (map-side combined)."""
+    return df.distinct()
+
+
+def table_audit(tables: Mapping[tuple[str, str], tuple[DataFrame, int | None]]) -> DataFrame:
+    """Profiles of several tables: ``{(layer, name): (df, observed row count or None)}``."""
+    return _union_all([table_profile(layer, name, df, n) for (layer, name), (df, n) in tables.items()])
