@@ -197,3 +197,24 @@ SELECT *, date_diff('second', event_start_time, event_end_time) / 60.0 AS usage_
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.airline_id = u.airline_id AND b.gate_id = u.gate_id
                   AND u.event_start_time BETWEEN b.on_block_time AND b.off_block_time)
 """
+
+
+# Stored columns of each source and bronze table, in order.
+SOURCE_COLUMNS = {
+    "flight_schedule_data": ["flight_id", "airline_id", "gate_id", "estimated_time_of_arrival",
+                             "estimated_time_of_departure", "touch_down_time", "take_off_time", "on_block_time",
+                             "off_block_time"],
+    "flight_schedule_bronze": ["flight_id", "airline_id", "gate_id", "estimated_time_of_arrival",
+                               "estimated_time_of_departure", "touch_down_time", "take_off_time", "on_block_time",
+                               "off_block_time", "DataLoadDate"],
+    "gpu_dataset": ["device_id", "airline_id", "gate_id", "event_start_time", "event_end_time", "operator_note"],
+    "pca_dataset": ["gate_id", "airline_id", "device_id", "event_end_time", "event_start_time", "operator_note"],
+    "gpu_dataset_monthly": ["device_id", "airline_id", "gate_id", "event_start_time", "event_end_time",
+                            "DataLoadDate", "operator_note", "load_month"],
+    "location_reference_data": ["airline_id", "take_off_time", "source", "destination", "type_of_flight"],
+}
+
+NULL_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS n_rows, "
+    f"count(*) - count(\"{col}\") AS n_null FROM {table}"
+    for table, cols in SOURCE_COLUMNS.items() for col in cols)

@@ -217,3 +217,19 @@ SELECT flight_id, turnaround_time,
        CASE WHEN turnaround_time > 600 OR turnaround_time < 10 THEN 'investigate' ELSE 'normal' END AS turnaround_flag
 FROM m
 """
+
+
+USAGE_FEED_SCHEMA_CHECK_SQL = """
+WITH t AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date'
+                        WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS spark_type
+  FROM information_schema.columns WHERE table_name IN ('gpu_dataset', 'pca_dataset')
+), g AS (SELECT column_name, spark_type FROM t WHERE table_name = 'gpu_dataset'),
+p AS (SELECT column_name, spark_type FROM t WHERE table_name = 'pca_dataset')
+SELECT coalesce(g.column_name, p.column_name) AS column_name, g.spark_type AS gpu_type, p.spark_type AS pca_type,
+       coalesce(g.spark_type = p.spark_type, false) AS matches
+FROM g FULL JOIN p ON g.column_name = p.column_name
+"""
