@@ -15,6 +15,7 @@ from tarmac.jobs.silver import SILVER_USAGE_BUILD_SQL
 from tarmac.plans import silver
 from tarmac.sources.feeds import FLIGHTS, GPU, PCA, ROUTES, read_stream_source
 from tarmac.streaming import jobs as stream
+from tarmac.streaming.gold_refresh import GoldRefresher
 
 RESTARTS = 2
 
@@ -72,28 +73,20 @@ FROM s GROUP BY ALL
 
 
 def streaming_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Land flights, usage and routes from streams into silver tables, then refresh gold from them."""
+    """Land flights, usage and routes from streams, refreshing gold for the buckets each pass touched."""
     wh = Warehouse.fresh(spark, "stream-gold")
-    ck = f"{wh.root}/_checkpoints"
-    flights_t, usage_t, routes_t = (wh.table("silver", "flights_stream"), wh.table("silver", "bme_stream"),
-                                    wh.table("silver", "routes_stream"))
-
-    def land(df, target, name):
-        return (df.writeStream.format("parquet").outputMode("append").option("path", target)
-                .option("checkpointLocation", f"{ck}/{name}").trigger(availableNow=True).start())
-
+    refresher = GoldRefresher(spark, wh.root)
     for _ in range(RESTARTS):
         queries = [
-            land(silver.silver_flights(read_stream_source(spark, folder, FLIGHTS, 1), RUN_DATE), flights_t,
-                 "flights"),
-            stream.start_usage_silver(read_stream_source(spark, folder, GPU, 1),
-                                      read_stream_source(spark, folder, PCA, 1), usage_t, f"{ck}/usage", RUN_DATE),
-            land(silver.silver_routes(read_stream_source(spark, folder, ROUTES, 1), RUN_DATE), routes_t, "routes"),
+            refresher.land_flights(silver.silver_flights(read_stream_source(spark, folder, FLIGHTS, 1), RUN_DATE)),
+            refresher.land_usage(silver.silver_usage(read_stream_source(spark, folder, GPU, 1),
+                                                     read_stream_source(spark, folder, PCA, 1), RUN_DATE)),
+            refresher.land_routes(silver.silver_routes(read_stream_source(spark, folder, ROUTES, 1), RUN_DATE)),
         ]
         for q in queries:
             q.awaitTermination()
-    return stream.refresh_gold(spark, spark.read.parquet(flights_t), spark.read.parquet(usage_t),
-                               spark.read.parquet(routes_t), wh.gold)
+        refresher.refresh()
+    return refresher.read_gold()
 
 
 STREAMING_GOLD_REFRESH_SQL = GOLD_COMPREHENSIVE_ANALYSIS_SQL
