@@ -86,25 +86,34 @@ def _probe_blocks(c: Column, max_level: int) -> Column:
         k.alias("lvl"), F.floor(c / F.pow(F.lit(2.0), k)).cast("long").alias("blk")))
 
 
+def cover_depth(intervals: DataFrame, start: str, end: str, leaf_seconds: int = DEFAULT_LEAF_SECONDS) -> int:
+    """Number of block levels a point must probe: one more than the deepest level any
+    valid interval of ``intervals`` uses (a one-row aggregate)."""
+    valid = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)))
+    span = _leaf(F.col(end), leaf_seconds) - _leaf(F.col(start), leaf_seconds) + 1
+    deepest = valid.select(F.max(F.floor(F.log2(span.cast("double"))))).first()[0]
+    return int(deepest or 0) + 1
+
+
 def interval_point_join(intervals: DataFrame, points: DataFrame, keys: Sequence[str],
                         start: str, end: str, point: str,
-                        leaf_seconds: int = DEFAULT_LEAF_SECONDS) -> DataFrame:
+                        leaf_seconds: int = DEFAULT_LEAF_SECONDS, max_level: int | None = None) -> DataFrame:
     """Pairs of (interval row, point row) with equal keys and start <= point <= end.
 
     Both inputs keep all their columns; column names other than the keys must
     not clash.  Intervals with a NULL bound or end < start match nothing, as do
     NULL keys and NULL points.  The time leaves only route candidates; the
-    exact inclusive test is applied after the equi-join.
+    exact inclusive test is applied after the equi-join.  ``max_level`` may
+    be given from :func:`cover_depth` over any superset of the intervals
+    (for example the table before de-duplication) to save that pass.
     """
     keys = list(keys)
     iv = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)))
     for k in keys:
         iv = iv.where(F.col(k).isNotNull())
     iv = iv.withColumn("_blocks", _cover_blocks(_leaf(F.col(start), leaf_seconds), _leaf(F.col(end), leaf_seconds)))
-    # One-row aggregate: the deepest block level any interval uses bounds the probe fan-out.
-    span = _leaf(F.col(end), leaf_seconds) - _leaf(F.col(start), leaf_seconds) + 1
-    max_level = iv.select(F.max(F.floor(F.log2(span.cast("double"))))).first()[0]
-    max_level = int(max_level or 0) + 1
+    if max_level is None:
+        max_level = cover_depth(intervals, start, end, leaf_seconds)
     iv = iv.select("*", F.explode("_blocks").alias("_b")).select(
         *[c for c in iv.columns if c != "_blocks"], F.col("_b.lvl").alias("_lvl"), F.col("_b.blk").alias("_blk"))
     pt = points.where(F.col(point).isNotNull())

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import interval_point_join, left_join_split
+from tarmac.operators.joins import cover_depth, interval_point_join, left_join_split
 from tarmac.plans.silver import FLIGHT_SILVER_COLUMNS
 
 USAGE_GOLD_COLUMNS = ["device_id", "event_start_time", "event_end_time", "type_of_event", "usage_in_mins",
@@ -49,7 +49,8 @@ def join_routes(flights: DataFrame, routes: DataFrame) -> DataFrame:
     return flights.join(r, ROUTE_KEYS, "left").select(*flights.columns, *ROUTE_GOLD_COLUMNS)
 
 
-def join_usage(flights: DataFrame, usage: DataFrame, during_block: bool = False) -> DataFrame:
+def join_usage(flights: DataFrame, usage: DataFrame, during_block: bool = False,
+               max_level: int | None = None) -> DataFrame:
     """Left join every usage event of the flight's airline at its gate.
 
     With ``during_block`` only events starting between the flight's on-block
@@ -59,7 +60,8 @@ def join_usage(flights: DataFrame, usage: DataFrame, during_block: bool = False)
     u = _distinct_with_keys(usage, USAGE_KEYS, USAGE_GOLD_COLUMNS)
     if not during_block:
         return left_join_split(flights, u, USAGE_KEYS, USAGE_GOLD_COLUMNS)
-    pairs = interval_point_join(flights, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time")
+    pairs = interval_point_join(flights, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time",
+                                max_level=max_level)
     pairs = pairs.select(*flights.columns, *USAGE_GOLD_COLUMNS)
     types = dict(u.dtypes)
     unmatched = flights.subtract(pairs.select(*flights.columns)).select(
@@ -71,7 +73,8 @@ def gold_analysis(flights: DataFrame, usage: DataFrame, routes: DataFrame, durin
     """Distinct rows of flights left-joined to usage and routes, in gold column order."""
     f = flights.select(*FLIGHT_SILVER_COLUMNS).distinct()
     with_routes = join_routes(f, routes)
-    joined = join_usage(with_routes, usage, during_block)
+    depth = cover_depth(flights, "on_block_time", "off_block_time") if during_block else None
+    joined = join_usage(with_routes, usage, during_block, depth)
     return joined.select(*GOLD_COLUMNS)
 
 

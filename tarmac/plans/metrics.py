@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarmac.functions.temporal import epoch_seconds, ntz_from_epoch_seconds, shift_timezone
-from tarmac.operators.joins import interval_point_join
+from tarmac.operators.joins import cover_depth, interval_point_join
 from tarmac.operators.scans import running_aggregate
 from tarmac.plans import silver
 from tarmac.sources.feeds import FLIGHT_COLUMNS, FLIGHT_TIME_COLUMNS, USAGE_TIME_COLUMNS
@@ -177,7 +177,10 @@ def gpu_pca_minutes_per_flight(flights: DataFrame, usage: DataFrame) -> DataFram
                 & F.col("on_block_time").isNotNull() & F.col("off_block_time").isNotNull())
     u = measured_usage(usage.distinct()).select(
         "airline_id", "gate_id", F.col("event_start_time").alias("__start"), "type_of_event", "usage_in_mins")
-    pairs = interval_point_join(f, u, ["airline_id", "gate_id"], "on_block_time", "off_block_time", "__start")
+    depth = cover_depth(shift_timezone(flights.select("on_block_time", "off_block_time"),
+                                       ["on_block_time", "off_block_time"]), "on_block_time", "off_block_time")
+    pairs = interval_point_join(f, u, ["airline_id", "gate_id"], "on_block_time", "off_block_time", "__start",
+                                max_level=depth)
 
     def mins(kind):
         return F.coalesce(F.sum(F.when(F.col("type_of_event") == kind, F.col("usage_in_mins"))), F.lit(0.0))

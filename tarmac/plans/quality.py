@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import band_join, interval_point_join, micros_between
+from tarmac.operators.joins import band_join, cover_depth, interval_point_join, micros_between
 from tarmac.sources.feeds import FLIGHT_COLUMNS
 
 USAGE_KEYS = ["airline_id", "gate_id"]
@@ -109,7 +109,9 @@ def device_overlapping_sessions(usage: DataFrame) -> DataFrame:
                      F.col("event_end_time").alias("first_end"))
     second = s.select("device_id", F.col("event_start_time").alias("second_start"),
                       F.col("event_end_time").alias("second_end"))
-    pairs = interval_point_join(first, second, ["device_id"], "first_start", "first_end", "second_start")
+    depth = cover_depth(usage, "event_start_time", "event_end_time")
+    pairs = interval_point_join(first, second, ["device_id"], "first_start", "first_end", "second_start",
+                                max_level=depth)
     ordered = (F.col("first_start") < F.col("second_start")) | (
         (F.col("first_start") == F.col("second_start")) & (F.col("first_end") < F.col("second_end")))
     overlap = (F.col("first_start") < F.col("second_end")) & (F.col("second_start") < F.col("first_end"))
