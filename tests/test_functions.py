@@ -13,6 +13,7 @@ def day(h, m, s=0, us=0, d=1):
     return T(2026, 5, d, h, m, s, us)
 
 
+# Hand-made rows for the tests, placed on the bounds of every rule; not real operations data.
 USAGE_SCHEMA = ("device_id string, airline_id string, gate_id string, event_start_time timestamp_ntz, "
                 "event_end_time timestamp_ntz, operator_note string")
 GPU_ROWS = [

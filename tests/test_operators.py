@@ -13,6 +13,7 @@ BASE = dt.datetime(2026, 5, 1)
 
 
 def random_intervals(seed, n, keys=("a", "b", None)):
+    """Made-up sessions: missing ends, ends before starts, zero length, multi-year and ordinary spans."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

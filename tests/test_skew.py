@@ -25,7 +25,7 @@ def test_hot_key_is_split_on_both_sides(spark):
         spark.conf.set(k, v)
     try:
         base = dt.datetime(2026, 5, 1)
-        # One (airline, gate) holds about a third of the flights and of the usage rows.
+        # Made-up rows: one (airline, gate) holds about a third of the flights and of the usage rows.
         flights = spark.range(3000).select(
             F.col("id").alias("flight_id"),
             F.when(F.col("id") % 3 == 0, F.lit("GRP")).otherwise(F.concat(F.lit("A"), (F.col("id") % 40).cast("string")))
