@@ -10,7 +10,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[4]").appName("tarmac-tests")
+    # Two attempts per task, as on a cluster where a lost executor's tasks are retried.
+    session = (SparkSession.builder.master("local[4,2]").appName("tarmac-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
