@@ -11,6 +11,9 @@ the route projection are each made distinct first.  For a fixed flight row
 the matching usage rows share its keys, so distinct inputs give distinct
 output rows; the final 23-column aggregate over the fan-out is not needed.
 Routes are joined before the fan-out, since their keys are flight columns.
+Each input is de-duplicated on all of its columns, combined map-side, before
+it is shuffled on the join keys; a hot airline and gate is therefore spread
+over every task while its copies collapse, and only then meets its join.
 The usage join goes through :func:`left_join_split` so a hot airline and gate
 can be split by adaptive execution on either side.
 """
@@ -64,7 +67,7 @@ def join_usage(flights: DataFrame, usage: DataFrame, during_block: bool = False,
                                 max_level=max_level)
     pairs = pairs.select(*flights.columns, *USAGE_GOLD_COLUMNS)
     types = dict(u.dtypes)
-    unmatched = flights.subtract(pairs.select(*flights.columns)).select(
+    unmatched = flights.subtract(pairs.select(*flights.columns).distinct()).select(
         *flights.columns, *[F.lit(None).cast(types[c]).alias(c) for c in USAGE_GOLD_COLUMNS])
     return pairs.unionByName(unmatched)
 

@@ -165,5 +165,5 @@ def usage_outside_block(flights: DataFrame, usage: DataFrame) -> DataFrame:
     f = _on_block_flights(flights).where(F.col("airline_id").isNotNull()).select(
         "airline_id", "gate_id", "on_block_time", "off_block_time")
     covered = interval_point_join(f, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time")
-    outside = u.subtract(covered.select(*cols))
+    outside = u.subtract(covered.select(*cols).distinct())
     return outside.withColumn("usage_in_mins", minutes_between("event_start_time", "event_end_time"))
