@@ -63,26 +63,28 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Python data sources and UDFs defined here are unpickled on the executors;
-    when the package is not installed there, a zipped copy is added to the
-    job's Python files, exactly as ``--py-files`` would.
+    the package is zipped in memory, stored below the shared checkpoint folder
+    and added to the job's Python files, exactly as ``--py-files`` would.
     """
+    import io
     import os
     import zipfile
 
+    from tarmac.sources.fs import FileSystem
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "tarmac.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{new_work_dir(spark, 'pyfiles')}/tarmac.zip"
+    FileSystem(spark, target).write_bytes(target, buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(app)

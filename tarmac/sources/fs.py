@@ -37,6 +37,14 @@ class FileSystem:
             out.close()
         return True
 
+    def write_bytes(self, path: str, data: bytes) -> None:
+        """Write a small file (replacing none: the path must be new)."""
+        out = self._fs.create(self._Path(path), False)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
         try:
