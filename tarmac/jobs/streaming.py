@@ -18,6 +18,12 @@ from tarmac.streaming import jobs as stream
 from tarmac.streaming.gold_refresh import GoldRefresher
 
 RESTARTS = 2
+# Files taken per micro-batch: large enough for big folders, small enough to bound a batch.
+FILES_PER_TRIGGER = 100
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_stream_source(spark, folder, name, FILES_PER_TRIGGER)
 
 
 def _run(start) -> None:
@@ -30,7 +36,7 @@ def streaming_flight_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the flight source into a bronze stream table, exactly once across restarts."""
     wh = Warehouse.fresh(spark, "stream-flights")
     target, ckpt = wh.table("bronze", "flight_schedule_stream"), f"{wh.root}/_checkpoints/flights"
-    _run(lambda: stream.start_flight_ingest(read_stream_source(spark, folder, FLIGHTS, 1), target, ckpt, RUN_DATE))
+    _run(lambda: stream.start_flight_ingest(_stream(spark, folder, FLIGHTS), target, ckpt, RUN_DATE))
     return spark.read.parquet(target)
 
 
@@ -41,8 +47,8 @@ def streaming_usage_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Silver usage rows from both feeds read as streams, exactly once across restarts."""
     wh = Warehouse.fresh(spark, "stream-usage")
     target, ckpt = wh.table("silver", "bme_stream"), f"{wh.root}/_checkpoints/usage"
-    _run(lambda: stream.start_usage_silver(read_stream_source(spark, folder, GPU, 1),
-                                           read_stream_source(spark, folder, PCA, 1), target, ckpt, RUN_DATE))
+    _run(lambda: stream.start_usage_silver(_stream(spark, folder, GPU), _stream(spark, folder, PCA), target, ckpt,
+                                           RUN_DATE))
     return spark.read.parquet(target).select(*silver.USAGE_SILVER_COLUMNS)
 
 
@@ -53,8 +59,8 @@ def streaming_gate_usage_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly usage per gate and equipment type, kept current as the streams arrive."""
     wh = Warehouse.fresh(spark, "stream-windows")
     target, ckpt = wh.table("reports", "gate_usage_hourly"), f"{wh.root}/_checkpoints/windows"
-    _run(lambda: stream.start_gate_usage_windows(read_stream_source(spark, folder, GPU, 1),
-                                                 read_stream_source(spark, folder, PCA, 1), target, ckpt))
+    _run(lambda: stream.start_gate_usage_windows(_stream(spark, folder, GPU),
+                                                 _stream(spark, folder, PCA), target, ckpt))
     return stream.read_gate_usage_windows(spark, target)
 
 
@@ -78,10 +84,10 @@ def streaming_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     refresher = GoldRefresher(spark, wh.root)
     for _ in range(RESTARTS):
         queries = [
-            refresher.land_flights(silver.silver_flights(read_stream_source(spark, folder, FLIGHTS, 1), RUN_DATE)),
-            refresher.land_usage(silver.silver_usage(read_stream_source(spark, folder, GPU, 1),
-                                                     read_stream_source(spark, folder, PCA, 1), RUN_DATE)),
-            refresher.land_routes(silver.silver_routes(read_stream_source(spark, folder, ROUTES, 1), RUN_DATE)),
+            refresher.land_flights(silver.silver_flights(_stream(spark, folder, FLIGHTS), RUN_DATE)),
+            refresher.land_usage(silver.silver_usage(_stream(spark, folder, GPU), _stream(spark, folder, PCA),
+                                                     RUN_DATE)),
+            refresher.land_routes(silver.silver_routes(_stream(spark, folder, ROUTES), RUN_DATE)),
         ]
         for q in queries:
             q.awaitTermination()
