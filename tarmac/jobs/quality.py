@@ -218,3 +218,18 @@ NULL_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS n_rows, "
     f"count(*) - count(\"{col}\") AS n_null FROM {table}"
     for table, cols in SOURCE_COLUMNS.items() for col in cols)
+
+
+def gate_idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Idle time at each gate before each flight blocks in (Indian time)."""
+    return quality.gate_idle_gaps(load(spark, folder, FLIGHTS))
+
+
+GATE_IDLE_GAPS_SQL = _ON_BLOCK_SQL + """,
+d2 AS (SELECT DISTINCT gate_id, flight_id, on_block_time, off_block_time FROM b),
+p AS (SELECT *, max(off_block_time) OVER (PARTITION BY gate_id ORDER BY on_block_time, off_block_time, flight_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS idle_start FROM d2)
+SELECT gate_id, flight_id, idle_start, on_block_time AS idle_end,
+       date_diff('second', idle_start, on_block_time) / 60.0 AS idle_mins
+FROM p WHERE on_block_time > idle_start
+"""

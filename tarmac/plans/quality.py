@@ -167,3 +167,22 @@ def usage_outside_block(flights: DataFrame, usage: DataFrame) -> DataFrame:
     covered = interval_point_join(f, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time")
     outside = u.subtract(covered.select(*cols).distinct())
     return outside.withColumn("usage_in_mins", minutes_between("event_start_time", "event_end_time"))
+
+
+def gate_idle_gaps(flights: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
+    """Idle time at each gate before a flight blocks in: from the latest off-block of the gate's
+    earlier flights (by on-block, off-block, flight id) to this flight's on-block, when positive.
+
+    The latest earlier off-block is a running maximum split by day chunk, so a
+    busy gate is spread over many tasks.
+    """
+    from tarmac.functions.temporal import epoch_seconds, minutes_between
+    from tarmac.operators.scans import running_aggregate
+
+    f = _on_block_flights(flights).select("gate_id", "flight_id", "on_block_time", "off_block_time").distinct()
+    f = f.withColumn("__chunk", F.floor(epoch_seconds("on_block_time") / chunk_seconds))
+    order = ["on_block_time", "off_block_time", "flight_id"]
+    f = running_aggregate(f, ["gate_id"], "__chunk", order, "off_block_time", "max", False, "idle_start")
+    gaps = f.where(F.col("on_block_time") > F.col("idle_start"))
+    return gaps.select("gate_id", "flight_id", "idle_start", F.col("on_block_time").alias("idle_end"),
+                       minutes_between("idle_start", "on_block_time").alias("idle_mins"))
