@@ -39,7 +39,7 @@ _SALT_RANK = 14        # buckets expected to hold over 2**14 members are salted
 
 _U = np.uint64
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("n", pa.int32()),
-                        ("prefix", pa.list_(pa.int64()))])
+                        ("prefix", pa.list_(pa.int64())), ("spread", pa.binary())])
 _MEMBER = pa.schema([("token", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("n", pa.int32()), ("pos", pa.int32())])
 
 
@@ -74,10 +74,11 @@ def _signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         splitter, ranks, seen = Splitter(), shared.value, set()
         for b in batches:
             for row, data, offsets in text_blocks(b.column(1)):
-                sizes, digests, lengths, prefixes, known = [], [], [0], [], []
+                sizes, digests, lengths, prefixes, known, spreads = [], [], [0], [], [], []
                 for s in row_shingles(splitter.split(data, offsets), SHINGLE_WORDS):
                     digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
                     sizes.append(len(s))
+                    spreads.append(spread(s))
                     digests.append(digest)
                     known.append(digest in seen or not len(s))
                     if not known[-1]:
@@ -91,9 +92,9 @@ def _signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                 values = np.concatenate(prefixes).astype(np.int64) if prefixes else np.zeros(0, np.int64)
                 listed = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(values), mask=pa.array(known))
-                yield batch(_SIGNATURE, [b.column(0)[row: row + len(sizes)], halves[:, 0], halves[:, 1], sizes, listed])
+                yield batch(_SIGNATURE, [b.column(0)[row: row + len(sizes)], halves[:, 0], halves[:, 1], sizes, listed, spreads])
 
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, h1 long, h2 long, n int, prefix array<long>")
+    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, h1 long, h2 long, n int, prefix array<long>, spread binary")
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,14 +130,27 @@ def _can_link(n: str, pos: str, m: str, at: str):
     return F.expr(f"4 * least({n}, {m}) >= 3 * greatest({n}, {m}) and 7L * least({n} - {pos}, {m} - {at}) >= 3L * ({n} + {m})")
 
 
+def spread(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 256 equal ranges of hashes, 255 at most."""
+    return np.minimum(np.bincount((shingles >> _U(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def _close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffix filter: pairs whose sets can still be similar by how they spread over hash ranges.
+
+    The counts of a range differ by no more than the shingles that only one set has there, and of those
+    sets with 75 % similarity have at most a seventh of both sizes.
+    """
+    for b in batches:
+        one, two = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for c in (b.column(3), b.column(4)))
+        keep = 7 * np.abs(one - two).sum(1, dtype=np.int64) <= b.column(2).to_numpy()
+        yield pa.RecordBatch.from_arrays([b.column(0), b.column(1)], names=["u", "v"]).filter(pa.array(keep))
+
+
 def similar(x: np.ndarray, y: np.ndarray) -> bool:
-    """Whether two sorted sets have a Jaccard similarity of 75 %; the suffix filter comes first."""
+    """Whether two sorted sets have a Jaccard similarity of at least 75 %."""
     if not len(x) or not len(y):
         return False
-    cuts = np.arange(1, 32, dtype=_U) << _U(59)
-    spread = np.diff(np.searchsorted(x, cuts), prepend=0, append=len(x)) - np.diff(np.searchsorted(y, cuts), prepend=0, append=len(y))
-    if 7 * int(np.abs(spread).sum()) > len(x) + len(y):  # more than 1/7 of both sizes differs: below 75 %
-        return False
     union = np.concatenate([x, y])
     union.sort()
     common = int((union[1:] == union[:-1]).sum())
@@ -157,13 +171,20 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b.column(0), b.column(1)], names=["u", "v"]).filter(pa.array(linked))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the distinct pairs (u, v) whose whole texts are similar enough."""
+def _both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Pairs (u, v) with the facts about u and about v, read only for the ids that occur."""
     ids = stored(pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "jaccard-ids")
-    texts = stored(docs.join(ids, "id", "left_semi"), "jaccard-texts")
-    both = (pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("a")), "u")
-            .join(texts.select(F.col("id").alias("v"), F.col("text").alias("b")), "v").select("u", "v", "a", "b"))
-    return both.mapInArrow(_verify, "u long, v long")
+    facts = stored(facts.join(ids, "id", "left_semi"), "jaccard-facts")
+    names = [c for c in facts.columns if c != "id"]
+    return (pairs.join(facts.select(F.col("id").alias("u"), *(F.col(c).alias(f"{c}_u") for c in names)), "u")
+            .join(facts.select(F.col("id").alias("v"), *(F.col(c).alias(f"{c}_v") for c in names)), "v"))
+
+
+def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the distinct pairs (u, v) whose whole texts are similar enough."""
+    known = _both(pairs, signatures.select(F.col("doc_id").alias("id"), "n", "spread"))
+    close = stored(known.select("u", "v", F.expr("cast(n_u as long) + n_v"), "spread_u", "spread_v").mapInArrow(_close, "u long, v long"), "jaccard-close")
+    return _both(close, docs).select("u", "v", "text_u", "text_v").mapInArrow(_verify, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,7 +200,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     salt = F.expr(f"if(token >> {_HASH_BITS} >= {_SALT_RANK}, pmod(h1, 1L << least(20, (token >> {_HASH_BITS}) - {_SALT_RANK - 1})), 0L)")
     shared = (prefixes.select("token", "h1", "h2", "n", "pos").repartition("token", salt)
               .sortWithinPartitions("token", "h1", "h2").mapInArrow(_shared, "token long, h1 long, h2 long, n int, pos int"))
-    members = stored(shared.distinct().join(sets, ["h1", "h2"]).select("token", salt.alias("salt"), "d", "n", "pos"), "jaccard-members")
+    members = stored(shared.join(sets, ["h1", "h2"]).select("token", salt.alias("salt"), "d", "n", "pos"), "jaccard-members")
 
     # Compare every member with the one of its bucket that has the fewest rarer shingles.
     centre = F.min(F.struct("pos", "d", "n")).alias("c")
@@ -191,7 +212,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     tied = centres.select("token", "c.*").join(tops, "token").where(near[0] & near[1]).select(pair)
     corpus = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     tested = stored(stars.union(tied).distinct(), "jaccard-pairs")
-    links = stored(_linked(tested, corpus), "jaccard-links")
+    links = stored(_linked(tested, signatures, corpus), "jaccard-links")
     groups = connected_components(links)
 
     # What is still apart: members outside their bucket's largest component against all its others.
@@ -204,7 +225,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rest = (live.join(outside, "token").where(F.expr("g <> g2 and (g = main or d < d2)") & _can_link("n", "pos", "n2", "pos2"))
             .select(F.least("d", "d2").alias("u"), F.greatest("d", "d2").alias("v")).distinct())
     rest = stored(rest.join(tested, ["u", "v"], "left_anti"), "jaccard-pairs")
-    groups = connected_components(links.union(_linked(rest, corpus)))
+    groups = connected_components(links.union(_linked(rest, signatures, corpus)))
 
     return (signatures.select("doc_id", "h1", "h2", F.col("n").cast("long").alias("n_shingles"))
             .join(sets, ["h1", "h2"], "left").join(groups.withColumnRenamed("id", "d"), "d", "left")
