@@ -33,7 +33,9 @@ from tarmac.llm.tables import batch, ready, stored
 from tarmac.llm.words import Splitter, row_shingles, text_blocks
 
 SHINGLE_WORDS = 5
-_RANK_BITS = 21        # the rank table has 2**21 one-byte entries at any corpus size
+_RANK_BITS = 23        # the rank table has 2**23 one-byte entries at any corpus size
+_LEAST_RANK = 3        # shingles in fewer than 2**3 texts count as rare
+_HELD_SHINGLES = 4_000_000
 _HASH_BITS = 57        # a token is a rank of 6 bits above 57 bits of the shingle's hash
 _SALT_RANK = 14        # buckets expected to hold over 2**14 members are salted
 
@@ -44,21 +46,29 @@ _MEMBER = pa.schema([("token", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64(
 
 
 def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash-table slots that one task's shingles hit far more often than by chance."""
-    splitter, hits, rows = Splitter(), np.zeros(1 << _RANK_BITS, np.int64), 0
+    """Slots of shingles that repeat within a few million others, with how often."""
+    splitter, held, size = Splitter(), [], 0
+
+    def repeats() -> pa.RecordBatch:
+        shingles, hits = np.unique(np.concatenate([np.zeros(0, _U), *held]), return_counts=True)
+        again = hits > 1
+        return pa.RecordBatch.from_arrays([pa.array((shingles[again] >> _U(64 - _RANK_BITS)).astype(np.int64)), pa.array(hits[again])], names=["slot", "hits"])
+
     for b in batches:
         for _, data, offsets in text_blocks(b.column(0)):
-            for shingles in row_shingles(splitter.split(data, offsets), SHINGLE_WORDS):
-                rows += len(shingles)
-                np.add.at(hits, (shingles >> _U(64 - _RANK_BITS)).astype(np.int64), 1)
-    slots = np.flatnonzero(hits > 4 + 4 * rows / len(hits))
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(hits[slots])], names=["slot", "hits"])
+            held += row_shingles(splitter.split(data, offsets), SHINGLE_WORDS)
+            size += sum(map(len, held[1 - len(offsets):]))
+            if size >= _HELD_SHINGLES:
+                yield repeats()
+                held, size = [], 0
+    yield repeats()
 
 
 def _ranks(docs: DataFrame, text: str) -> np.ndarray:
-    found = docs.select(text).mapInArrow(_frequent, "slot long, hits long").groupBy("slot").agg(F.sum("hits").alias("hits")).toArrow()
+    found = (docs.select(text).mapInArrow(_frequent, "slot long, hits long").groupBy(F.col("slot").cast("int").alias("slot"))
+             .agg(F.log2(F.sum("hits")).cast("byte").alias("rank")).where(f"rank >= {_LEAST_RANK}").toArrow())
     ranks = np.zeros(1 << _RANK_BITS, np.uint8)
-    ranks[found["slot"].to_numpy()] = np.log2(found["hits"].to_numpy().astype(float)).astype(np.uint8)
+    ranks[found["slot"].to_numpy()] = found["rank"].to_numpy()
     return ranks
 
 
