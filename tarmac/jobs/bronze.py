@@ -191,9 +191,7 @@ SELECT *, DATE '2026-06-01' AS DataLoadDate, 'may2026' AS load_month FROM gpu_da
 
 def bronze_month_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One monthly bucket of the bronze power feed, as silver reads it."""
-    wh = Warehouse.fresh(spark, "month-scan")
-    target = _seed_gpu_monthly(spark, folder, wh)
-    return bronze.month_scan(spark, target, RUN_MONTH)
+    return bronze.month_rows(load(spark, folder, GPU_MONTHLY), RUN_MONTH)
 
 
 BRONZE_MONTH_SCAN_SQL = """

@@ -235,10 +235,7 @@ GROUP BY f.flight_id, f.airline_id, f.gate_id, f.estimated_time_of_arrival, f.es
 
 def monthly_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct events per monthly bucket and load date of the bronze power feed."""
-    wh = Warehouse.fresh(spark, "bucket-counts")
-    target = wh.bronze.gpu_monthly
-    storage.copy_table(spark, load(spark, folder, GPU_MONTHLY), target, ["load_month", bronze.LOAD_DATE])
-    return metrics.monthly_bucket_counts(storage.read_table(spark, target))
+    return metrics.monthly_bucket_counts(load(spark, folder, GPU_MONTHLY))
 
 
 MONTHLY_BUCKET_COUNTS_SQL = """

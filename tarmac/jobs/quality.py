@@ -172,11 +172,12 @@ def gate_double_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gate_double_occupancy(load(spark, folder, FLIGHTS))
 
 
-GATE_DOUBLE_OCCUPANCY_SQL = _ON_BLOCK_SQL + """
+GATE_DOUBLE_OCCUPANCY_SQL = _ON_BLOCK_SQL + """,
+stays AS (SELECT DISTINCT gate_id, flight_id, on_block_time, off_block_time FROM b)
 SELECT a.gate_id, a.flight_id AS first_flight, a.on_block_time AS first_on, a.off_block_time AS first_off,
        b2.flight_id AS second_flight, b2.on_block_time AS second_on, b2.off_block_time AS second_off,
        date_diff('microsecond', b2.on_block_time, least(a.off_block_time, b2.off_block_time)) / 60000000.0 AS overlap_mins
-FROM b a JOIN b b2 ON a.gate_id = b2.gate_id AND a.flight_id <> b2.flight_id
+FROM stays a JOIN stays b2 ON a.gate_id = b2.gate_id AND a.flight_id <> b2.flight_id
  AND b2.on_block_time < a.off_block_time AND a.on_block_time <= b2.on_block_time
  AND (a.on_block_time < b2.on_block_time OR a.flight_id < b2.flight_id)
 """

@@ -77,9 +77,7 @@ SILVER_USAGE_BUILD_SQL = silver_usage_sql(stamped_sql("gpu_dataset"), stamped_sq
 def silver_usage_from_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Silver usage from the power feed's monthly bucket (a parameter) and the air feed."""
     wh = Warehouse.fresh(spark, "silver-usage-bucket")
-    monthly = wh.bronze.gpu_monthly
-    storage.copy_table(spark, load(spark, folder, GPU_MONTHLY), monthly, ["load_month", bronze.LOAD_DATE])
-    gpu = bronze.month_scan(spark, monthly, RUN_MONTH)
+    gpu = bronze.month_rows(load(spark, folder, GPU_MONTHLY), RUN_MONTH)
     df = silver.silver_usage(gpu, load(spark, folder, PCA), RUN_DATE)
     storage.overwrite_table(spark, df, wh.silver_usage, keep_columns=True)
     return storage.read_table(spark, wh.silver_usage)

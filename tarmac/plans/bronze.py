@@ -66,52 +66,38 @@ def period_labels(run_date: dt.date) -> tuple[str, str]:
     return f"{run_date:%Y%m%d}", f"{months[prev.month - 1]}{prev.year:04d}"
 
 
-def _load_tag(run_date: dt.date) -> str:
-    return f"incremental-{run_date:%Y-%m-%d}"
+def read_mark(spark: SparkSession, target: str, ts_col: str = "estimated_time_of_departure") -> dt.date | None:
+    """The latest departure date stored; a stopped load's rows don't count."""
+    return read_mark_and_count(spark, target, ts_col)[0]
 
 
-def read_mark(spark: SparkSession, target: str, run_date: dt.date,
-              ts_col: str = "estimated_time_of_departure") -> dt.date | None:
-    """The bronze mark, ignoring a stopped (uncommitted) attempt of this run."""
-    return read_mark_and_count(spark, target, run_date, ts_col)[0]
-
-
-def read_mark_and_count(spark: SparkSession, target: str, run_date: dt.date,
+def read_mark_and_count(spark: SparkSession, target: str,
                         ts_col: str = "estimated_time_of_departure") -> tuple[dt.date | None, int]:
-    """The bronze mark and the committed row count, in one pass over the table."""
-    df = storage.read_table(spark, target)
-    if not storage.load_done(spark, target, _load_tag(run_date)):
-        df = df.where(F.col(LOAD_DATE) != F.lit(run_date))
-    row = df.agg(F.max(F.to_date(F.col(ts_col))).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    """The bronze mark and the row count, in one pass over the table."""
+    row = storage.read_table(spark, target).agg(F.max(F.to_date(F.col(ts_col))).alias("m"), F.count(F.lit(1)).alias("n")).first()
     return row["m"], int(row["n"])
 
 
 def incremental_load(spark: SparkSession, source: DataFrame, target: str, run_date: dt.date,
-                     ts_col: str = "estimated_time_of_departure", stats: dict | None = None) -> int | None:
+                     ts_col: str = "estimated_time_of_departure", stats: dict | None = None) -> int:
     """Append to ``target`` the source rows departing after its latest departure date.
 
     The target is created when missing (checked explicitly), and then every row
     is loaded, undated ones included.  New source columns widen the target.
-    Rows keep their values and repeats.  Returns the number of appended rows,
-    or None when this run date's load had already completed.  ``stats``, when
-    given, receives ``rows_before`` (committed rows read with the mark).  Read
-    and write errors propagate.
+    Rows keep their values and repeats.  The load shows all of its rows or none;
+    a second run, on the same day too, appends what departs later than the rows
+    stored by then.  Returns the number of appended rows.  ``stats``, when
+    given, receives ``rows_before``, the rows stored before.  Read and write
+    errors propagate.
     """
-    tag = _load_tag(run_date)
-    before = 0
+    mark, before = None, 0
     if storage.table_exists(spark, target):
-        if storage.load_done(spark, target, tag):
-            return None
-        mark, before = read_mark_and_count(spark, target, run_date, ts_col)
-    else:
-        mark = None
+        mark, before = read_mark_and_count(spark, target, ts_col)
     if stats is not None:
         stats["rows_before"] = before
     rows, counted = counted_rows(stamp_load_date(incremental_filter(source, mark, ts_col), run_date))
-    storage.replace_partition(spark, rows, target, {LOAD_DATE: run_date}, [LOAD_DATE])
-    n = counted()
-    storage.mark_load_done(spark, target, tag, {"mark": str(mark) if mark else None, "rows": n})
-    return n
+    storage.append_merge_schema(spark, rows, target, [LOAD_DATE])
+    return counted()
 
 
 def counted_rows(df: DataFrame):
@@ -125,12 +111,8 @@ def counted_rows(df: DataFrame):
 
 
 def adopt_flight_table(spark: SparkSession, existing: DataFrame, target: str) -> None:
-    """Store an existing bronze flight table as an idempotent target.
-
-    Every load date already present counts as a completed load.
-    """
-    dates = [r[0] for r in existing.select(LOAD_DATE).distinct().collect() if r[0] is not None]
-    storage.copy_table(spark, existing, target, [LOAD_DATE], [_load_tag(d) for d in dates])
+    """Store an existing bronze flight table as a target of later loads."""
+    storage.copy_table(spark, existing, target, [LOAD_DATE])
 
 
 def daily_snapshot(spark: SparkSession, source: DataFrame, target: str, run_date: dt.date) -> None:
@@ -168,7 +150,12 @@ def monthly_accumulate(spark: SparkSession, source: DataFrame, target: str, run_
 
 def month_scan(spark: SparkSession, target: str, month: str) -> DataFrame:
     """One monthly bucket without ``load_month``; pruned to that partition at the scan."""
-    return storage.read_table(spark, target, where={"load_month": month}).drop("load_month")
+    return month_rows(storage.read_table(spark, target), month)
+
+
+def month_rows(monthly: DataFrame, month: str) -> DataFrame:
+    """One bucket's rows of a table of monthly buckets."""
+    return monthly.where(F.col("load_month") == month).drop("load_month")
 
 
 def full_refresh(spark: SparkSession, source: DataFrame, target: str, run_date: dt.date) -> None:
@@ -233,4 +220,5 @@ def future_departures(source: DataFrame, run_date: dt.date, horizon_days: int,
                       ts_col: str = "estimated_time_of_departure") -> DataFrame:
     """Rows departing more than ``horizon_days`` after ``run_date``, with ``days_ahead``."""
     days = F.datediff(F.to_date(F.col(ts_col)), F.lit(run_date).cast("date"))
-    return source.where(days > horizon_days).withColumn("days_ahead", days.cast("int"))
+    first = run_date + dt.timedelta(days=horizon_days + 1)  # compared as a time, so that the scan can skip files
+    return source.where(F.col(ts_col) >= F.expr(f"TIMESTAMP_NTZ'{first:%Y-%m-%d} 00:00:00'")).withColumn("days_ahead", days.cast("int"))

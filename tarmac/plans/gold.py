@@ -35,6 +35,12 @@ USAGE_KEYS = ["airline_id", "gate_id"]
 ROUTE_KEYS = ["airline_id", "take_off_time"]
 
 
+def flight_columns(flights: DataFrame) -> list[str]:
+    """Every column of the silver flights, the known ones first; a name that usage or routes add is theirs."""
+    known = [c for c in FLIGHT_SILVER_COLUMNS if c in flights.columns]
+    return known + [c for c in flights.columns if c not in GOLD_COLUMNS]
+
+
 def _distinct_with_keys(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     out = df.select(*keys, *cols)
     for k in keys:
@@ -74,15 +80,17 @@ def join_usage(flights: DataFrame, usage: DataFrame, during_block: bool = False,
 
 def gold_analysis(flights: DataFrame, usage: DataFrame, routes: DataFrame, during_block: bool = False) -> DataFrame:
     """Distinct rows of flights left-joined to usage and routes, in gold column order."""
-    f = flights.select(*FLIGHT_SILVER_COLUMNS).distinct()
+    columns = flight_columns(flights)
+    f = flights.select(*columns).distinct()
     with_routes = join_routes(f, routes)
     depth = cover_depth(flights, "on_block_time", "off_block_time") if during_block else None
     joined = join_usage(with_routes, usage, during_block, depth)
-    return joined.select(*GOLD_COLUMNS)
+    return joined.select(*columns, *USAGE_GOLD_COLUMNS, *ROUTE_GOLD_COLUMNS)
 
 
 def flight_usage_join(flights: DataFrame, usage: DataFrame) -> DataFrame:
     """The usage join alone, before routes and de-duplication: one row per pair."""
-    f = flights.select(*FLIGHT_SILVER_COLUMNS)
+    columns = flight_columns(flights)
+    f = flights.select(*columns)
     u = usage.select(*USAGE_KEYS, *USAGE_GOLD_COLUMNS)
-    return left_join_split(f, u, USAGE_KEYS, USAGE_GOLD_COLUMNS).select(*FLIGHT_SILVER_COLUMNS, *USAGE_GOLD_COLUMNS)
+    return left_join_split(f, u, USAGE_KEYS, USAGE_GOLD_COLUMNS).select(*columns, *USAGE_GOLD_COLUMNS)

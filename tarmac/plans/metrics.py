@@ -112,7 +112,9 @@ def gate_hourly_occupancy(flights: DataFrame) -> DataFrame:
 def busiest_gates(usage: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` gates with the most normal-flagged minutes; ties by gate id (binary order)."""
     u = silver.usage_measures(usage).where((F.col("operation_flag") == "normal") & F.col("gate_id").isNotNull())
-    totals = u.groupBy("gate_id").agg(F.sum("usage_in_mins").alias("total_mins"))
+    # Whole seconds add up exactly in any order, so equal gates tie.
+    seconds = F.sum(F.round(F.col("usage_in_mins") * 60).cast("long"))
+    totals = u.groupBy("gate_id").agg((seconds / F.lit(60.0)).alias("total_mins"))
     top = totals.orderBy(F.col("total_mins").desc(), F.col("gate_id").asc()).limit(k)
     w = Window.orderBy(F.col("total_mins").desc(), F.col("gate_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "gate_id", "total_mins")
@@ -182,15 +184,17 @@ def gpu_pca_minutes_per_flight(flights: DataFrame, usage: DataFrame) -> DataFram
     pairs = interval_point_join(f, u, ["airline_id", "gate_id"], "on_block_time", "off_block_time", "__start",
                                 max_level=depth)
 
+    # One row without an event for each flight keeps flights without usage in the same grouping.
+    idle = f.select(*FLIGHT_COLUMNS, F.lit(None).cast("string").alias("type_of_event"), F.lit(None).cast("double").alias("usage_in_mins"),
+                    F.lit(0).alias("n"))
+    events = pairs.select(*FLIGHT_COLUMNS, "type_of_event", "usage_in_mins", F.lit(1).alias("n")).unionByName(idle)
+
     def mins(kind):
         return F.coalesce(F.sum(F.when(F.col("type_of_event") == kind, F.col("usage_in_mins"))), F.lit(0.0))
 
-    per_flight = pairs.groupBy(*FLIGHT_COLUMNS).agg(mins("GPU").alias("gpu_mins"), mins("PCA").alias("pca_mins"),
-                                                    F.count(F.lit(1)).alias("n_events"))
-    idle = f.subtract(per_flight.select(*FLIGHT_COLUMNS)).select(
-        *FLIGHT_COLUMNS, F.lit(0.0).alias("gpu_mins"), F.lit(0.0).alias("pca_mins"),
-        F.lit(0).cast("bigint").alias("n_events"))
-    return per_flight.unionByName(idle).select("flight_id", "on_block_time", "gpu_mins", "pca_mins", "n_events")
+    return events.groupBy(*FLIGHT_COLUMNS).agg(
+        mins("GPU").alias("gpu_mins"), mins("PCA").alias("pca_mins"), F.sum("n").cast("bigint").alias("n_events")
+    ).select("flight_id", "on_block_time", "gpu_mins", "pca_mins", "n_events")
 
 
 def monthly_bucket_counts(monthly: DataFrame) -> DataFrame:

@@ -134,9 +134,10 @@ def gate_double_occupancy(flights: DataFrame) -> DataFrame:
 
     Each flight probes, with its on-block time, the on-block intervals that
     contain it; a pair is reported once, the flight that blocked in first
-    (then the lower id) first.
+    (then the lower id) first.  Revisions of a flight count once unless their
+    gate or block times differ.
     """
-    f = _on_block_flights(flights).select("gate_id", "flight_id", "on_block_time", "off_block_time")
+    f = _on_block_flights(flights).select("gate_id", "flight_id", "on_block_time", "off_block_time").distinct()
     first = f.select("gate_id", F.col("flight_id").alias("first_flight"), F.col("on_block_time").alias("first_on"),
                      F.col("off_block_time").alias("first_off"))
     second = f.select("gate_id", F.col("flight_id").alias("second_flight"),

@@ -29,17 +29,15 @@ def gold_fanout_by_gate(flights: DataFrame, usage: DataFrame) -> DataFrame:
 def gold_usage_overcount(flights: DataFrame, usage: DataFrame) -> DataFrame:
     """Per airline: usage minutes, the same minutes as summed over the usage join, and their ratio."""
     u = usage.where(F.col("airline_id").isNotNull())
-    per_gate = u.groupBy(*USAGE_KEYS).agg(F.sum("usage_in_mins").alias("mins"))
+    per_gate = u.groupBy(*USAGE_KEYS).agg(F.sum(F.round(F.col("usage_in_mins") * 60).cast("long")).alias("secs"))
     f = flights.where(F.col("airline_id").isNotNull() & F.col("gate_id").isNotNull()).groupBy(*USAGE_KEYS).agg(
         F.count(F.lit(1)).alias("n_flights"))
     weighted = per_gate.join(f, USAGE_KEYS, "left").groupBy("airline_id").agg(
-        F.sum("mins").alias("usage_mins"),
-        F.sum(F.col("mins") * F.coalesce(F.col("n_flights"), F.lit(0))).alias("joined_mins"))
-    ratio = F.when(F.col("usage_mins") == 0, F.lit(None)).otherwise(F.col("joined_mins") / F.col("usage_mins"))
-    return weighted.select("airline_id", "usage_mins",
-                           F.when(F.col("usage_mins").isNull(), F.lit(None)).otherwise(
-                               F.col("joined_mins")).cast("double").alias("joined_mins"),
-                           ratio.cast("double").alias("ratio"))
+        F.sum("secs").alias("usage_secs"),
+        F.sum(F.col("secs") * F.coalesce(F.col("n_flights"), F.lit(0))).alias("joined_secs"))
+    ratio = F.when(F.col("usage_secs") == 0, F.lit(None)).otherwise(F.col("joined_secs") / F.col("usage_secs"))
+    return weighted.select("airline_id", (F.col("usage_secs") / F.lit(60.0)).alias("usage_mins"),
+                           (F.col("joined_secs") / F.lit(60.0)).alias("joined_mins"), ratio.cast("double").alias("ratio"))
 
 
 def gold_airline_summary(gold: DataFrame) -> DataFrame:

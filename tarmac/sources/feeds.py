@@ -41,7 +41,8 @@ def read_stream_source(spark: SparkSession, folder: str, name: str, max_files_pe
     """
     path = source_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Spark ignores files much older than the newest one it has seen; a file that arrives late must still be read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm

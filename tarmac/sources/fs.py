@@ -30,7 +30,9 @@ class FileSystem:
         try:
             out = self._fs.create(p, False)
         except Exception:
-            return False
+            if self._fs.exists(p):  # another writer was first
+                return False
+            raise
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -71,10 +73,3 @@ class FileSystem:
             if s.isFile() and not name.startswith(("_", ".")):
                 out.append((str(s.getPath().toString()), int(s.getLen())))
         return sorted(out)
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._Path(src), self._Path(dst)))
-
-    def delete_own(self, path: str) -> None:
-        """Remove a folder this run created itself (staging output, a stopped write)."""
-        self._fs.delete(self._Path(path), True)

@@ -67,3 +67,12 @@ def test_every_flight_reaches_gold_and_rows_are_distinct(spark):
     assert g.count() == g.distinct().count()
     key = silver.FLIGHT_SILVER_COLUMNS
     assert flights.select(*key).distinct().subtract(g.select(*key)).count() == 0
+
+
+def test_further_flight_columns_reach_gold(spark):
+    flights, usage, routes = boundary_inputs(spark)
+    wide = flights.withColumn("tail_sign", F.lit("D-TEST"))  # made up for the test
+    g = gold.gold_analysis(wide, usage, routes)
+    assert set(g.columns) == {*gold.GOLD_COLUMNS, "tail_sign"}
+    assert g.where("tail_sign = 'D-TEST'").count() == gold.gold_analysis(flights, usage, routes).count()
+    assert gold.gold_analysis(flights.drop("flight_id"), usage, routes).count() > 0

@@ -81,7 +81,7 @@ def test_incremental_load_marks_and_dates(spark, workdir):
                             flight(3, T(2026, 5, 21, 0, 0)), flight(3, T(2026, 5, 21, 0, 0)),
                             flight(4, T(2026, 5, 20, 8, 0))])
     assert bronze.incremental_load(spark, later, target, RUN) == 2
-    assert bronze.incremental_load(spark, later, target, RUN) is None
+    assert bronze.incremental_load(spark, later, target, RUN) == 0
     ids = sorted(r.flight_id for r in storage.read_table(spark, target).collect())
     assert ids == [1, 2, 3, 3]
 
@@ -91,7 +91,8 @@ def test_stopped_flight_load_is_redone_once(spark, workdir):
     bronze.incremental_load(spark, flights(spark, [flight(1, T(2026, 5, 20, 9, 0))]), target, dt.date(2026, 5, 21))
     src = flights(spark, [flight(1, T(2026, 5, 20, 9, 0)), flight(5, T(2026, 5, 22, 9, 0))])
     rows = bronze.stamp_load_date(src.where(F.col("flight_id") == 5), RUN)
-    storage.replace_partition(spark, rows, target, {"DataLoadDate": RUN}, ["DataLoadDate"])
+    rows.write.partitionBy("DataLoadDate").parquet(f"{target}/commit_no=000002")  # stopped before it was published
+    assert sorted(r.flight_id for r in storage.read_table(spark, target).collect()) == [1]
     assert bronze.incremental_load(spark, src, target, RUN) == 1
     assert sorted(r.flight_id for r in storage.read_table(spark, target).collect()) == [1, 5]
 
@@ -100,3 +101,45 @@ def test_missing_target_is_checked_not_guessed(spark, workdir):
     assert not storage.table_exists(spark, f"{workdir}/nothing")
     os.makedirs(f"{workdir}/empty_dir".replace("file:", ""), exist_ok=True)
     assert not storage.table_exists(spark, f"{workdir}/empty_dir")
+
+
+def test_half_moved_load_is_redone_by_the_next_day(spark, workdir):
+    target = f"{workdir}/bronze"
+    bronze.incremental_load(spark, flights(spark, [flight(1, T(2026, 5, 20, 9, 0))]), target, dt.date(2026, 5, 21))
+    src = flights(spark, [flight(1, T(2026, 5, 20, 9, 0)), flight(2, T(2026, 5, 22, 9, 0)), flight(3, T(2026, 5, 23, 9, 0))])
+    # Only flight 3 had reached its place when the load of the 24th stopped.
+    half = bronze.stamp_load_date(src.where("flight_id = 3"), dt.date(2026, 5, 24))
+    half.write.partitionBy("DataLoadDate").parquet(f"{target}/commit_no=000002")
+    assert bronze.incremental_load(spark, src, target, dt.date(2026, 5, 25)) == 2
+    assert sorted(r.flight_id for r in storage.read_table(spark, target).collect()) == [1, 2, 3]
+
+
+def test_same_day_rerun_appends_later_departures(spark, workdir):
+    target = f"{workdir}/bronze"
+    adopted = bronze.stamp_load_date(flights(spark, [flight(1, T(2026, 5, 20, 9, 0))]), RUN)
+    bronze.adopt_flight_table(spark, adopted, target)
+    src = [flight(1, T(2026, 5, 20, 9, 0)), flight(2, T(2026, 5, 21, 9, 0))]
+    assert bronze.incremental_load(spark, flights(spark, src), target, RUN) == 1
+    src.append(flight(3, T(2026, 5, 22, 9, 0)))
+    assert bronze.incremental_load(spark, flights(spark, src), target, RUN) == 1
+    assert sorted(r.flight_id for r in storage.read_table(spark, target).collect()) == [1, 2, 3]
+
+
+def test_stopped_snapshot_rerun_keeps_the_earlier_one(spark, workdir):
+    path = f"{workdir}/snap"
+    bronze.daily_snapshot(spark, spark.createDataFrame([("d1",)], "device_id string"), path, RUN)
+    rerun = spark.createDataFrame([("d2", RUN, "20260601")], "device_id string, DataLoadDate date, snapshot_date string")
+    rerun.write.partitionBy("snapshot_date").parquet(f"{path}/commit_no=000002")
+    assert [r.device_id for r in storage.read_table(spark, path).collect()] == ["d1"]
+
+
+def test_storage_errors_are_not_swallowed(spark, workdir):
+    path = f"{workdir}/t"
+    storage.overwrite_table(spark, spark.createDataFrame([("a",)], "x string"), path, keep_columns=True)
+    with pytest.raises(storage.SchemaChangeError):
+        storage.overwrite_table(spark, spark.createDataFrame([(1,)], "x int"), path, keep_columns=True)
+    blocked = f"{workdir}/blocked".replace("file:", "")
+    with open(blocked, "w") as f:  # a file where a folder is needed
+        f.write("x")
+    with pytest.raises(Exception):
+        storage.append_merge_schema(spark, spark.createDataFrame([(1,)], "x int"), f"{blocked}/t")

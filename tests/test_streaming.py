@@ -1,6 +1,9 @@
 """Streaming: restarts add nothing, and incremental gold equals batch gold after every refresh."""
 
 import datetime as dt
+import glob
+import os
+import time
 
 from tarmac.plans import gold, silver
 from tarmac.sources.feeds import read_stream_source
@@ -69,3 +72,15 @@ def test_incremental_gold_matches_batch_gold(spark, workdir):
     assert got == batch_gold(len(FLIGHT_ROWS), len(GPU_ROWS), len(PCA_ROWS), len(ROUTE_ROWS))
     # A refresh with nothing new changes nothing.
     assert canon(land_and_refresh().collect()) == got
+
+
+def test_late_file_with_an_old_date_is_read(spark, workdir):
+    src, target, ckpt = f"{workdir}/src", f"{workdir}/bronze", f"{workdir}/ckpt"
+    for age_days in (0, 30):
+        before = set(glob.glob(f"{src}/flight_schedule_data.parquet/*.parquet".replace("file:", "")))
+        write_part(spark, FLIGHT_ROWS, FLIGHT_SCHEMA, src, "flight_schedule_data", 1)
+        for new in set(glob.glob(f"{src}/flight_schedule_data.parquet/*.parquet".replace("file:", ""))) - before:
+            then = time.time() - age_days * 86400
+            os.utime(new, (then, then))
+        stream.start_flight_ingest(read_stream_source(spark, src, "flight_schedule_data"), target, ckpt, RUN).awaitTermination()
+    assert spark.read.parquet(target).count() == 2 * len(FLIGHT_ROWS)
