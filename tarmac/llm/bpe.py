@@ -29,7 +29,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tarmac.llm.tables import ready, strings
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 SHORT_BYTES = 48
 DECODED_TOKENS = 65_536
 _NO_MERGE = 1 << 62
