@@ -35,7 +35,7 @@ from tarmac.llm.words import Splitter, row_shingles, text_blocks
 SHINGLE_WORDS = 5
 _RANK_BITS = 23        # the rank table has 2**23 one-byte entries at any corpus size
 _LEAST_RANK = 3        # shingles in fewer than 2**3 texts count as rare
-_HELD_SHINGLES = 4_000_000
+_HELD_SHINGLES = 3_000_000
 _HASH_BITS = 57        # a token is a rank of 6 bits above 57 bits of the shingle's hash
 _SALT_RANK = 14        # buckets expected to hold over 2**14 members are salted
 
@@ -50,9 +50,11 @@ def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     splitter, held, size = Splitter(), [], 0
 
     def repeats() -> pa.RecordBatch:
-        shingles, hits = np.unique(np.concatenate([np.zeros(0, _U), *held]), return_counts=True)
-        again = hits > 1
-        return pa.RecordBatch.from_arrays([pa.array((shingles[again] >> _U(64 - _RANK_BITS)).astype(np.int64)), pa.array(hits[again])], names=["slot", "hits"])
+        shingles = np.concatenate([np.zeros(0, _U), *held])
+        held.clear()
+        shingles.sort()
+        again, more = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array((again >> _U(64 - _RANK_BITS)).astype(np.int64)), pa.array(more + 1)], names=["slot", "hits"])
 
     for b in batches:
         for _, data, offsets in text_blocks(b.column(0)):
@@ -60,7 +62,7 @@ def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += sum(map(len, held[1 - len(offsets):]))
             if size >= _HELD_SHINGLES:
                 yield repeats()
-                held, size = [], 0
+                size = 0
     yield repeats()
 
 

@@ -23,9 +23,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BATCH_ROWS = 2_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def ready(spark: SparkSession) -> SparkSession:
-    """Make this package importable in the Python workers."""
+    """Make this package importable in the Python workers and keep their batches small.
+
+    Rows that hold whole texts are large, so the session's Arrow batches are limited to ``BATCH_ROWS`` rows;
+    a smaller limit stays.
+    """
     ship_package(spark)
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
     return spark
 
 
