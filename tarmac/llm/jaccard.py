@@ -58,8 +58,8 @@ def _frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for b in batches:
         for _, data, offsets in text_blocks(b.column(0)):
-            held += row_shingles(splitter.split(data, offsets), SHINGLE_WORDS)
-            size += sum(map(len, held[1 - len(offsets):]))
+            held.append(np.concatenate(list(row_shingles(splitter.split(data, offsets), SHINGLE_WORDS))))
+            size += len(held[-1])
             if size >= _HELD_SHINGLES:
                 yield repeats()
                 size = 0

@@ -24,18 +24,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 BATCH_ROWS = 2_000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = 4 << 20
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ready(spark: SparkSession) -> SparkSession:
     """Make this package importable in the Python workers and keep their batches small.
 
-    Rows that hold whole texts are large, so the session's Arrow batches are limited to ``BATCH_ROWS`` rows;
-    a smaller limit stays.
+    Rows that hold whole texts are large, so the session's Arrow batches are limited to ``BATCH_ROWS`` rows and
+    about ``BATCH_BYTES`` bytes; a longer text makes a batch of its own.
     """
     ship_package(spark)
-    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    if not 0 < int(spark.conf.get(_ROWS_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_ROWS_SETTING, str(BATCH_ROWS))
+    spark.conf.set(_BYTES_SETTING, str(BATCH_BYTES))
     return spark
 
 
