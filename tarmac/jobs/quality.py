@@ -158,12 +158,14 @@ FROM s a JOIN s b ON a.device_id = b.device_id
 # Distinct on-block flights in Indian time, as DuckDB SQL.
 _ON_BLOCK_SQL = """
 WITH d AS (SELECT DISTINCT * FROM flight_schedule_data),
-f AS (SELECT flight_id, airline_id, gate_id,
+f AS (SELECT flight_id, airline_id, gate_id, take_off_time,
         timezone('Asia/Kolkata', timezone('UTC', on_block_time - INTERVAL 1 HOUR)) AS on_block_time,
         timezone('Asia/Kolkata', timezone('UTC', off_block_time - INTERVAL 1 HOUR)) AS off_block_time
       FROM d),
 b AS (SELECT * FROM f WHERE gate_id IS NOT NULL AND on_block_time IS NOT NULL AND off_block_time IS NOT NULL
-      AND off_block_time > on_block_time)
+      AND off_block_time > on_block_time),
+stays AS (SELECT gate_id, flight_id, min(on_block_time) AS on_block_time, max(off_block_time) AS off_block_time
+          FROM b GROUP BY gate_id, flight_id)
 """
 
 
@@ -172,8 +174,7 @@ def gate_double_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gate_double_occupancy(load(spark, folder, FLIGHTS))
 
 
-GATE_DOUBLE_OCCUPANCY_SQL = _ON_BLOCK_SQL + """,
-stays AS (SELECT DISTINCT gate_id, flight_id, on_block_time, off_block_time FROM b)
+GATE_DOUBLE_OCCUPANCY_SQL = _ON_BLOCK_SQL + """
 SELECT a.gate_id, a.flight_id AS first_flight, a.on_block_time AS first_on, a.off_block_time AS first_off,
        b2.flight_id AS second_flight, b2.on_block_time AS second_on, b2.off_block_time AS second_off,
        date_diff('microsecond', b2.on_block_time, least(a.off_block_time, b2.off_block_time)) / 60000000.0 AS overlap_mins
@@ -193,10 +194,12 @@ u0 AS ({_USAGE_SQL}),
 u AS (SELECT DISTINCT type_of_event, device_id, airline_id, gate_id,
         timezone('Asia/Kolkata', timezone('UTC', event_start_time - INTERVAL 1 HOUR)) AS event_start_time,
         timezone('Asia/Kolkata', timezone('UTC', event_end_time - INTERVAL 1 HOUR)) AS event_end_time
-      FROM u0 WHERE airline_id IS NOT NULL AND gate_id IS NOT NULL)
+      FROM u0)
 SELECT *, date_diff('second', event_start_time, event_end_time) / 60.0 AS usage_in_mins FROM u
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.airline_id = u.airline_id AND b.gate_id = u.gate_id
                   AND u.event_start_time BETWEEN b.on_block_time AND b.off_block_time)
+  AND NOT EXISTS (SELECT 1 FROM f WHERE f.airline_id = u.airline_id AND f.gate_id = u.gate_id AND f.off_block_time IS NULL
+                  AND f.take_off_time IS NULL AND u.event_start_time >= f.on_block_time)
 """
 
 
@@ -227,9 +230,8 @@ def gate_idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GATE_IDLE_GAPS_SQL = _ON_BLOCK_SQL + """,
-d2 AS (SELECT DISTINCT gate_id, flight_id, on_block_time, off_block_time FROM b),
 p AS (SELECT *, max(off_block_time) OVER (PARTITION BY gate_id ORDER BY on_block_time, off_block_time, flight_id
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS idle_start FROM d2)
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS idle_start FROM stays)
 SELECT gate_id, flight_id, idle_start, on_block_time AS idle_end,
        date_diff('second', idle_start, on_block_time) / 60.0 AS idle_mins
 FROM p WHERE on_block_time > idle_start

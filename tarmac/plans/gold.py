@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tarmac.operators.joins import cover_depth, interval_point_join, left_join_split
 from tarmac.plans.silver import FLIGHT_SILVER_COLUMNS
@@ -64,18 +65,20 @@ def join_usage(flights: DataFrame, usage: DataFrame, during_block: bool = False,
 
     With ``during_block`` only events starting between the flight's on-block
     and off-block times (inclusive) match; that join routes candidates through
-    time blocks instead of pairing every flight of a stand with every event.
+    time blocks instead of pairing every flight of a stand with every event,
+    and expects distinct flight rows.
     """
     u = _distinct_with_keys(usage, USAGE_KEYS, USAGE_GOLD_COLUMNS)
     if not during_block:
         return left_join_split(flights, u, USAGE_KEYS, USAGE_GOLD_COLUMNS)
     pairs = interval_point_join(flights, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time",
                                 max_level=max_level)
-    pairs = pairs.select(*flights.columns, *USAGE_GOLD_COLUMNS)
     types = dict(u.dtypes)
-    unmatched = flights.subtract(pairs.select(*flights.columns).distinct()).select(
-        *flights.columns, *[F.lit(None).cast(types[c]).alias(c) for c in USAGE_GOLD_COLUMNS])
-    return pairs.unionByName(unmatched)
+    # One row without usage for each flight, which stays only where the flight has no other.
+    idle = flights.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in USAGE_GOLD_COLUMNS], F.lit(0).alias("_hit"))
+    both = pairs.select(*idle.columns[:-1], F.lit(1).alias("_hit")).unionByName(idle)
+    best = both.withColumn("_best", F.max("_hit").over(Window.partitionBy(*flights.columns)))
+    return best.where("_hit = _best").drop("_hit", "_best")
 
 
 def gold_analysis(flights: DataFrame, usage: DataFrame, routes: DataFrame, during_block: bool = False) -> DataFrame:

@@ -129,24 +129,26 @@ def _on_block_flights(flights: DataFrame) -> DataFrame:
                    & F.col("off_block_time").isNotNull() & (F.col("off_block_time") > F.col("on_block_time")))
 
 
+def _stays(flights: DataFrame) -> DataFrame:
+    """One stay per gate and flight, from the earliest on-block to the latest off-block of its versions there."""
+    return _on_block_flights(flights).groupBy("gate_id", "flight_id").agg(
+        F.min("on_block_time").alias("on_block_time"), F.max("off_block_time").alias("off_block_time"))
+
+
 def gate_double_occupancy(flights: DataFrame) -> DataFrame:
     """Pairs of different flights on block at the same gate at overlapping times (Indian time).
 
     Each flight probes, with its on-block time, the on-block intervals that
     contain it; a pair is reported once, the flight that blocked in first
-    (then the lower id) first.  Revisions of a flight count once unless their
-    gate or block times differ.
+    (then the lower id) first.  All versions of a flight at a gate make one stay.
     """
-    f = _on_block_flights(flights).select("gate_id", "flight_id", "on_block_time", "off_block_time").distinct()
+    f = _stays(flights)
     first = f.select("gate_id", F.col("flight_id").alias("first_flight"), F.col("on_block_time").alias("first_on"),
                      F.col("off_block_time").alias("first_off"))
     second = f.select("gate_id", F.col("flight_id").alias("second_flight"),
                       F.col("on_block_time").alias("second_on"), F.col("off_block_time").alias("second_off"))
     pairs = interval_point_join(first, second, ["gate_id"], "first_on", "first_off", "second_on")
-    ordered = (F.col("first_on") < F.col("second_on")) | (
-        (F.col("first_on") == F.col("second_on")) & (
-            (F.col("first_flight") < F.col("second_flight"))
-            | ((F.col("first_flight") == F.col("second_flight")) & (F.col("first_off") < F.col("second_off")))))
+    ordered = (F.col("first_on") < F.col("second_on")) | (F.col("first_flight") < F.col("second_flight"))
     overlap = (F.col("second_on") < F.col("first_off")) & (F.col("first_flight") != F.col("second_flight"))
     overlap_mins = micros_between(F.col("second_on"), F.least("first_off", "second_off")) / F.lit(60_000_000.0)
     return pairs.where(ordered & overlap).select(
@@ -156,23 +158,30 @@ def gate_double_occupancy(flights: DataFrame) -> DataFrame:
 
 def usage_outside_block(flights: DataFrame, usage: DataFrame) -> DataFrame:
     """Distinct usage sessions whose (shifted) start falls in no on-block interval of a flight
-    of the same airline at the same gate; they are billed to no turnaround."""
+    of the same airline at the same gate; they are billed to no turnaround.
+
+    Sessions without an airline or a gate are always among them.  An aircraft that has neither
+    pushed back nor taken off is still on block.
+    """
     from tarmac.functions.temporal import minutes_between, shift_timezone
     from tarmac.sources.feeds import USAGE_TIME_COLUMNS
 
     cols = ["type_of_event", "device_id", "airline_id", "gate_id", "event_start_time", "event_end_time"]
-    u = shift_timezone(usage.select(*cols), USAGE_TIME_COLUMNS).where(
-        F.col("airline_id").isNotNull() & F.col("gate_id").isNotNull()).distinct()
+    u = shift_timezone(usage.select(*cols), USAGE_TIME_COLUMNS).distinct()
     f = _on_block_flights(flights).where(F.col("airline_id").isNotNull()).select(
         "airline_id", "gate_id", "on_block_time", "off_block_time")
     covered = interval_point_join(f, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time")
-    outside = u.subtract(covered.select(*cols).distinct())
+    waiting = flights.where("off_block_time is null and take_off_time is null").select(*USAGE_KEYS, "on_block_time")
+    waiting = shift_timezone(waiting, ["on_block_time"]).groupBy(*USAGE_KEYS).agg(F.min("on_block_time").alias("since"))
+    outside = u.subtract(covered.select(*cols)).join(waiting, USAGE_KEYS, "left").where(
+        F.col("since").isNull() | F.col("event_start_time").isNull() | (F.col("event_start_time") < F.col("since"))).select(*cols)
     return outside.withColumn("usage_in_mins", minutes_between("event_start_time", "event_end_time"))
 
 
 def gate_idle_gaps(flights: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
     """Idle time at each gate before a flight blocks in: from the latest off-block of the gate's
     earlier flights (by on-block, off-block, flight id) to this flight's on-block, when positive.
+    All versions of a flight at a gate make one stay, so none is idle time to another.
 
     The latest earlier off-block is a running maximum split by day chunk, so a
     busy gate is spread over many tasks.
@@ -180,7 +189,7 @@ def gate_idle_gaps(flights: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
     from tarmac.functions.temporal import epoch_seconds, minutes_between
     from tarmac.operators.scans import running_aggregate
 
-    f = _on_block_flights(flights).select("gate_id", "flight_id", "on_block_time", "off_block_time").distinct()
+    f = _stays(flights)
     f = f.withColumn("__chunk", F.floor(epoch_seconds("on_block_time") / chunk_seconds))
     order = ["on_block_time", "off_block_time", "flight_id"]
     f = running_aggregate(f, ["gate_id"], "__chunk", order, "off_block_time", "max", False, "idle_start")
