@@ -45,7 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document in place of its text, and the text that they decode to."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.decoded(bpe.encoded(docs, file), file).withColumn("n_tokens", F.expr("octet_length(tokens) div 4"))
+    return bpe.round_trip(docs, file).withColumn("n_tokens", F.expr("octet_length(tokens) div 4"))
 
 
 STAGES = [

@@ -29,7 +29,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tarmac.llm.tables import ready, strings
 
-CACHED_PIECES = 200_000
+CACHED_PIECES = 65_536
 SHORT_BYTES = 48
 DECODED_TOKENS = 65_536
 _NO_MERGE = 1 << 62
@@ -69,10 +69,10 @@ class Vocabulary:
         self.tokens = {i: token for token, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.table = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
         self.bytes = [ids[bytes([b])] for b in range(256)]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.merges: dict[tuple[int, int], int] = {}  # place in the list << 32 | merged token
         for rank, pair in enumerate(model["merges"]):
             a, b = (bytes(chars[c] for c in part) for part in (pair.split(" ") if isinstance(pair, str) else pair))
-            self.merges[ids[a], ids[b]] = (rank, ids[a + b])
+            self.merges[ids[a], ids[b]] = rank << 32 | ids[a + b]
         self.lookahead = self._sufficient_lookahead()
 
     def _sufficient_lookahead(self) -> int:
@@ -89,14 +89,13 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.merges = vocabulary, vocabulary.merges
-        self.pairs = {pair: rank << 32 | token for pair, (rank, token) in self.merges.items()}
         self.cache = _Pieces(self)
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
     def merge(self, piece: bytes) -> list[int]:
         """All merges of a piece, earliest in the list first."""
-        ids, pairs = [self.vocabulary.bytes[b] for b in piece], self.pairs
+        ids, pairs = [self.vocabulary.bytes[b] for b in piece], self.merges
         if len(ids) > SHORT_BYTES:
             return self._merge_long(ids)
         found = [pairs.get(pair, _NO_MERGE) for pair in pairwise(ids)]
@@ -113,19 +112,19 @@ class Encoder:
     def _merge_long(self, ids: list[int]) -> list[int]:
         merges, size = self.merges, len(ids)
         after, before = [*range(1, size), -1], [*range(-1, size - 1)]
-        heap = [(merges[pair][0], k, *pair) for k, pair in enumerate(pairwise(ids)) if pair in merges]
+        heap = [(merges[pair], k, *pair) for k, pair in enumerate(pairwise(ids)) if pair in merges]
         heapq.heapify(heap)
         while heap:
             _, k, a, b = heapq.heappop(heap)
             n = after[k]
             if ids[k] != a or n < 0 or ids[n] != b:
                 continue
-            ids[k], ids[n], after[k] = merges[a, b][1], -1, after[n]
+            ids[k], ids[n], after[k] = merges[a, b] & 0xFFFFFFFF, -1, after[n]
             if after[n] >= 0:
                 before[after[n]] = k
             for left, right in ((before[k], k), (k, after[k])):
                 if left >= 0 and right >= 0 and (pair := (ids[left], ids[right])) in merges:
-                    heapq.heappush(heap, (merges[pair][0], left, *pair))
+                    heapq.heappush(heap, (merges[pair], left, *pair))
         return [i for i in ids if i >= 0]
 
     def stream(self, piece: bytes, window: int = 0) -> Iterator[int]:
@@ -182,6 +181,37 @@ def decode(tokens: list[bytes], ids: Iterable[np.ndarray]) -> Iterator[str]:
 _encoders: dict[int, Encoder] = {}
 
 
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder, with its cache of pieces, for all tasks of a Python worker."""
+    key = id(vocabulary)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(vocabulary)
+    return _encoders[key]
+
+
+def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, tokens: str) -> Iterator[pa.RecordBatch]:
+    """Batches with their last column, the text, replaced by its tokens."""
+    encoder = _encoder(vocabulary)
+    for b in batches:
+        packed = pa.array([encoder.encode(t) for t in strings(b.columns[-1])], pa.binary())
+        yield pa.RecordBatch.from_arrays([*b.columns[:-1], packed], names=[*b.schema.names[:-1], tokens])
+
+
+def _decode(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, place: int, text: str) -> Iterator[pa.RecordBatch]:
+    """Batches with the text of the tokens at ``place`` as a further column."""
+    for b in batches:
+        texts = []
+        for packed in b.column(place).to_pylist():
+            ids = np.frombuffer(packed or b"", "<u4")
+            texts.append("".join(decode(vocabulary.table, (ids[k: k + DECODED_TOKENS] for k in range(0, len(ids), DECODED_TOKENS)))))
+        yield b.append_column(text, pa.array(texts, pa.string()))
+
+
+def _text_last(docs: DataFrame, text: str, tokens: str) -> DataFrame:
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, tokens)], text)
+
+
 def encoded(docs: DataFrame, file: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """``docs`` with the column ``text`` replaced by ``tokens``: its ids as little-endian unsigned 32-bit integers.
 
@@ -189,38 +219,24 @@ def encoded(docs: DataFrame, file: str, text: str = "text", tokens: str = "token
     ``tokens`` is replaced too.
     """
     shared = ready(docs.sparkSession).sparkContext.broadcast(Vocabulary(file))
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, tokens)], text)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
-        for b in batches:
-            packed = pa.array([encoder.encode(t) for t in strings(b.columns[-1])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], packed], names=[*b.schema.names[:-1], tokens])
-
-    return docs.mapInArrow(run, StructType([*docs.schema.fields[:-1], StructField(tokens, BinaryType())]))
-
-
-def _encoder(shared) -> Encoder:
-    """One encoder, with its cache of pieces, for all tasks of a Python worker."""
-    key = id(shared.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(shared.value)
-    return _encoders[key]
+    docs = _text_last(docs, text, tokens)
+    return docs.mapInArrow(lambda batches: _encode(batches, shared.value, tokens),
+                           StructType([*docs.schema.fields[:-1], StructField(tokens, BinaryType())]))
 
 
 def decoded(tokens: DataFrame, file: str, column: str = "tokens", text: str = "text") -> DataFrame:
     """``tokens`` with the packed ids' text in a new column ``text``; NULL decodes to the empty text."""
-    shared = ready(tokens.sparkSession).sparkContext.broadcast(Vocabulary(file).table)
+    shared = ready(tokens.sparkSession).sparkContext.broadcast(Vocabulary(file))
     tokens = tokens.drop(text)
     place = tokens.columns.index(column)
+    return tokens.mapInArrow(lambda batches: _decode(batches, shared.value, place, text),
+                             StructType([*tokens.schema.fields, StructField(text, StringType())]))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            texts = []
-            for packed in b.column(place).to_pylist():
-                ids = np.frombuffer(packed or b"", "<u4")
-                texts.append("".join(decode(shared.value, (ids[k: k + DECODED_TOKENS] for k in range(0, len(ids), DECODED_TOKENS)))))
-            yield b.append_column(text, pa.array(texts, pa.string()))
 
-    return tokens.mapInArrow(run, StructType([*tokens.schema.fields, StructField(text, StringType())]))
+def round_trip(docs: DataFrame, file: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+    """The rows of ``decoded(encoded(docs))``, made in one pass, so that a task needs one Python worker and not two."""
+    shared = ready(docs.sparkSession).sparkContext.broadcast(Vocabulary(file))
+    docs = _text_last(docs, text, tokens)
+    place = len(docs.columns) - 1
+    return docs.mapInArrow(lambda batches: _decode(_encode(batches, shared.value, tokens), shared.value, place, text),
+                           StructType([*docs.schema.fields[:-1], StructField(tokens, BinaryType()), StructField(text, StringType())]))

@@ -71,7 +71,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     ``tokenizer`` is a byte-level BPE file, by default the 50k vocabulary in the folder ``TOKENIZER_DIR`` names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    both = bpe.decoded(bpe.encoded(table(spark, folder, "documents").select("doc_id", "text"), tokenizer), tokenizer)
+    both = bpe.round_trip(table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
     return both.select("doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))
 

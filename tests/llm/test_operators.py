@@ -183,7 +183,10 @@ def test_bpe_equals_the_library_and_returns_the_text(spark):
     texts = [*odd_texts(), "it's <|endoftext|> here", "=" * 5000 + "x", *("".join(rng.choice(signs) for _ in range(rng.randrange(80))) for _ in range(400)),
              *("".join(rng.choice("aeinotrsh") for _ in range(4000)) for _ in range(4))]
     library = Tokenizer.from_file(TOKENIZER)
-    for r in bpe.decoded(bpe.encoded(docs(spark, texts), TOKENIZER), TOKENIZER).collect():
+    apart = bpe.decoded(bpe.encoded(docs(spark, texts), TOKENIZER), TOKENIZER)
+    at_once = bpe.round_trip(docs(spark, texts).withColumn("tokens", F.lit("clash")), TOKENIZER)
+    assert at_once.schema == apart.schema
+    for r in apart.collect() + at_once.collect():
         assert np.frombuffer(r.tokens, "<u4").tolist() == library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.text == (texts[r.doc_id] or "") and r.source == "s"
 
