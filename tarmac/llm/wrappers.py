@@ -7,7 +7,8 @@ that differ become slots.  The result is an expression without alternatives, the
 ``(nav.ul.li)+ div.ad article.h1 (article.p)+ (aside)? footer``.  Wrappers of parts of a host align the same
 way, so tasks infer them on their own pages first and no host's pages are gathered.
 
-The wrapper then tells text from template: slots inside the article are the main text; menus, headers, footers,
+The wrapper then tells text from template: slots inside the article are the main text, or on a page without an
+article or main element all slots that are no template; menus, headers, footers,
 sidebars, notices, adverts, forms and comments, told by their elements and class names, are not, nor are blocks
 with the same text on every page of the host.  Pages without text, NULL and empty ones give the empty text.
 """
@@ -175,8 +176,9 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
 def main_text(page: str, wrapper: list[Part], pages: int) -> str:
     """Text of the page's blocks that the wrapper takes for the article."""
-    parts = fold(blocks(page))
-    inside = any("article" in p.key.split(".") or "main" in p.key.split(".") for p in wrapper if "!" not in p.key)
+    found = blocks(page)
+    parts = fold(found)
+    inside = any(not {"article", "main"}.isdisjoint(key.split(".")) for key, _ in found if "!" not in key)
     template = pages >= MIN_PAGES and any(p.varies for p in wrapper if "!" not in p.key)
     fixed: dict[int, set[int]] = {}
     if template and any(p.fixed for p in wrapper):

@@ -221,6 +221,18 @@ def test_wrappers_leave_the_article(spark):
     assert (out[90], out[91], out[92]) == ("", "", "only text")
 
 
+def main_texts(spark, pages):
+    """Main text of each (url, html)."""
+    table = spark.createDataFrame([(k, *p) for k, p in enumerate(pages)], "page_id long, url string, html string").repartition(3)
+    return [r.text for r in wrappers.extract(table, wrappers.infer_wrappers(table)).orderBy("page_id").collect()]
+
+
+def test_plain_pages_beside_pages_with_an_article(spark):
+    pages = [(url, html) for url in ("http://mixed.example/", None) for html in (
+        "<nav>menu</nav><article><p>In an article</p></article><div>beside it</div>", "<nav>menu</nav><div><p>In plain</p><p>elements</p></div>")]
+    assert main_texts(spark, pages) == ["In an article", "In plain elements"] * 2
+
+
 def test_archive_round_trip(spark, workdir):
     big = "WARC/1.1\r\n\r\n\r\n" * 3 + "é" * 1_400_000 + "\r\n\r\nWARC/1.1\r\n"
     bodies = [None, "", "short", "short", "same " * 300, "same " * 300, "same " * 300, big, "\r\n\r\n"]
