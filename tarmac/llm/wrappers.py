@@ -7,10 +7,11 @@ that differ become slots.  The result is an expression without alternatives, the
 ``(nav.ul.li)+ div.ad article.h1 (article.p)+ (aside)? footer``.  Wrappers of parts of a host align the same
 way, so tasks infer them on their own pages first and no host's pages are gathered.
 
-The wrapper then tells text from template: slots inside the article are the main text, or on a page without an
-article or main element all slots that are no template; menus, headers, footers,
-sidebars, notices, adverts, forms and comments, told by their elements and class names, are not, nor are blocks
-with the same text on every page of the host.  Pages without text, NULL and empty ones give the empty text.
+Template is told by elements and class names: menus, headers, footers, sidebars, notices, adverts, forms and
+comments.  The main text is what else the page's article and main elements hold, all of it.  Only a page without
+text in such elements needs the host's wrapper: blocks with the same text on every page of the host are template
+there, unless they make up half of the page or more; then the pages are copies of one text, which is kept whole.
+Pages without text, NULL and empty ones give the empty text.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from tarmac.llm.tables import batch, ready, stored, strings
 from tarmac.llm.urls import url_host
 
 GROUP_BLOCKS = 6       # longest group of blocks looked for as a repeated one
-MIN_PAGES = 10         # pages that a host needs before a text on all of them counts as template
 
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "select", "object", "canvas", "audio", "video"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -44,6 +44,7 @@ _TEMPLATE_NAMES = re.compile(
     r"(?:^|[-_])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|sidebar|side|menu|nav|"
     r"navigation|navbar|breadcrumbs?|header|masthead|footer|comments?|replies|respond|disqus|share|sharing|social|related|recommended|"
     r"newsletter|subscribe|signup|login|search|widget|pagination|pager|tags|copyright)(?:$|[-_])", re.I)
+_ARTICLE = re.compile(r"(?:^|\.)(?:article|main)(?:\.|$)")
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
@@ -108,7 +109,6 @@ class Part:
     repeated: bool
     optional: bool
     fixed: set[int]
-    varies: bool = False
 
 
 def fold(page: list[tuple[str, str]]) -> list[tuple[str, bool, list[str]]]:
@@ -131,10 +131,10 @@ def align(one: list[Part], two: list[Part]) -> list[Part]:
     out: list[Part] = []
     for kind, a, b, c, d in SequenceMatcher(None, [p.key for p in one], [p.key for p in two], False).get_opcodes():
         if kind == "equal":
-            out += [Part(x.key, x.repeated or y.repeated, x.optional or y.optional, x.fixed & y.fixed, x.varies or y.varies or x.fixed != y.fixed)
+            out += [Part(x.key, x.repeated or y.repeated, x.optional or y.optional, x.fixed & y.fixed)
                     for x, y in zip(one[a:b], two[c:d], strict=True)]
         else:
-            out += [Part(x.key, x.repeated, True, set(), True) for x in one[a:b] + two[c:d]]
+            out += [Part(x.key, x.repeated, True, set()) for x in one[a:b] + two[c:d]]
     return out
 
 
@@ -147,11 +147,11 @@ def expression(wrapper: list[Part]) -> str:
 
 
 def _packed(wrapper: list[Part]) -> str:
-    return json.dumps([[p.key, p.repeated, p.optional, sorted(p.fixed), p.varies] for p in wrapper])
+    return json.dumps([[p.key, p.repeated, p.optional, sorted(p.fixed)] for p in wrapper])
 
 
 def _unpacked(packed: str) -> list[Part]:
-    return [Part(k, r, o, set(f), v) for k, r, o, f, v in json.loads(packed)]
+    return [Part(k, r, o, set(f)) for k, r, o, f in json.loads(packed)]
 
 
 def _infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,28 +174,24 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     return parts.repartition("host").mapInArrow(_infer, schema)
 
 
-def main_text(page: str, wrapper: list[Part], pages: int) -> str:
-    """Text of the page's blocks that the wrapper takes for the article."""
+def _shared(found: list[tuple[str, str]], wrapper: list[Part]) -> list[bool]:
+    """For each block of a page whether every page of the host has its text there."""
+    parts, fixed = fold(found), {}
+    for a, b, size in SequenceMatcher(None, [p.key for p in wrapper], [p[0] for p in parts], False).get_matching_blocks():
+        fixed |= {b + k: wrapper[a + k].fixed for k in range(size)}
+    return [crc32(text.encode("utf-8", "replace")) in fixed.get(k, ()) for k, (_, _, texts) in enumerate(parts) for text in texts]
+
+
+def main_text(page: str, wrapper: list[Part]) -> str:
+    """Text of the page's article and main elements, or of all its blocks that are no template if these have none."""
     found = blocks(page)
-    parts = fold(found)
-    inside = any(not {"article", "main"}.isdisjoint(key.split(".")) for key, _ in found if "!" not in key)
-    template = pages >= MIN_PAGES and any(p.varies for p in wrapper if "!" not in p.key)
-    fixed: dict[int, set[int]] = {}
-    if template and any(p.fixed for p in wrapper):
-        for a, b, size in SequenceMatcher(None, [p.key for p in wrapper], [p[0] for p in parts], False).get_matching_blocks():
-            fixed |= {b + k: wrapper[a + k].fixed for k in range(size)}
-    out = []
-    for k, (key, _, texts) in enumerate(parts):
-        keys = key.split(" ")
-        for n, text in enumerate(texts):
-            own = keys[n % len(keys)].split(".") if len(keys) > 1 else key.split(".")
-            article = "article" in own or "main" in own
-            if any(e.endswith("!") for e in own) or inside and not article or "header" in own and not article:
-                continue
-            if k in fixed and crc32(text.encode("utf-8", "replace")) in fixed[k]:
-                continue
-            out.append(text)
-    return " ".join(out)
+    if article := [text for key, text in found if "!" not in key and _ARTICLE.search(key)]:
+        return " ".join(article)
+    shared = _shared(found, wrapper) if any(p.fixed for p in wrapper) else [False] * len(found)
+    kept = [(text, same) for (key, text), same in zip(found, shared, strict=True) if "!" not in key and "header" not in key.split(".")]
+    own = sum(len(text) for text, same in kept if not same)
+    template = 2 * own > sum(len(text) for text, _ in kept)
+    return " ".join(text for text, same in kept if not (same and template))
 
 
 def extract(pages: DataFrame, wrappers: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -207,14 +203,14 @@ def extract(pages: DataFrame, wrappers: DataFrame, page_id: str = "page_id", url
         known: dict[str, list[Part]] = {}
         for b in batches:
             texts = []
-            for page, packed, count in zip(strings(b.column(2)), b.column(3).to_pylist(), b.column(4).to_pylist(), strict=True):
+            for page, packed in zip(strings(b.column(2)), b.column(3).to_pylist(), strict=True):
                 if packed not in known:
                     if len(known) > 1000:
                         known.clear()
                     known[packed] = _unpacked(packed) if packed else []
-                texts.append(main_text(page, known[packed], count or 0))
+                texts.append(main_text(page, known[packed]))
             yield batch(schema, [b.column(0), b.column(1), texts])
 
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), url_host(url).alias("host"))
-    return (rows.join(stored(wrappers, "wrappers"), "host", "left").select("page_id", "url", "html", "wrapper", "pages")
+    return (rows.join(stored(wrappers, "wrappers"), "host", "left").select("page_id", "url", "html", "wrapper")
             .mapInArrow(run, "page_id long, url string, text string"))

@@ -217,7 +217,7 @@ def test_wrappers_leave_the_article(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
     out = {r.page_id: r.text for r in wrappers.extract(pages, wrappers.infer_wrappers(pages)).collect()}
     for k in range(24):
-        assert out[k] == " ".join([f"Head {k}", *(f"Part {k}{j} boldly & done here" for j in range(k % 4 + 1))])
+        assert out[k] == " ".join([f"Head {k}", *(f"Part {k}{j} boldly & done here" for j in range(k % 4 + 1)), "Read more of our pages"])
     assert (out[90], out[91], out[92]) == ("", "", "only text")
 
 
@@ -233,6 +233,21 @@ def test_plain_pages_beside_pages_with_an_article(spark):
     assert main_texts(spark, pages) == ["In an article", "In plain elements"] * 2
 
 
+@pytest.mark.parametrize("count", [1, 2, 9, 10])
+def test_copies_of_an_article_stay_whole(count):
+    def texts(pages):
+        wrapper = wrappers.wrapper_of(pages[0])
+        for page in pages[1:]:
+            wrapper = wrappers.align(wrapper, wrappers.wrapper_of(page))
+        return [wrappers.main_text(page, wrapper) for page in pages]
+
+    for element in ("article", "div"):
+        copies = [f"<{element}><h1>Head</h1><h2>Day {k}</h2><p>The same long text</p></{element}>" for k in range(count)]
+        assert texts(copies) == [f"Head Day {k} The same long text" for k in range(count)]
+    plain = [f"<section>All our pages</section><div><p>A text of its own, number {k}</p></div>" for k in range(count)]
+    assert texts(plain) == ["All our pages " * (count == 1) + f"A text of its own, number {k}" for k in range(count)]
+
+
 def test_archive_round_trip(spark, workdir):
     big = "WARC/1.1\r\n\r\n\r\n" * 3 + "é" * 1_400_000 + "\r\n\r\nWARC/1.1\r\n"
     bodies = [None, "", "short", "short", "same " * 300, "same " * 300, "same " * 300, big, "\r\n\r\n"]
