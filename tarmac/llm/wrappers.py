@@ -8,7 +8,8 @@ that differ become slots.  The result is an expression without alternatives, the
 way, so tasks infer them on their own pages first and no host's pages are gathered.
 
 Template is told by elements and class names: menus, headers, footers, sidebars, notices, adverts, forms and
-comments.  The main text is what else the page's article and main elements hold, all of it.  Only a page without
+comments.  Names of a page's layout, such as ``has-sidebar``, don't count, nor does any name of an article element
+or, where no article stands outside such elements, of those around it.  The main text is what else the page's article and main elements hold, all of it.  Only a page without
 text in such elements needs the host's wrapper: blocks with the same text on every page of the host are template
 there, unless they make up half of the page or more; then the pages are copies of one text, which is kept whole.
 Pages without text, NULL and empty ones give the empty text.
@@ -42,17 +43,26 @@ _LEAVES = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "dt"
 _TEMPLATE_ELEMENTS = {"head", "nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset"}
 _TEMPLATE_NAMES = re.compile(
     r"(?:^|[-_])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|sidebar|side|menu|nav|"
-    r"navigation|navbar|breadcrumbs?|header|masthead|footer|comments?|replies|respond|disqus|share|sharing|social|related|recommended|"
+    r"navigation|navbar|breadcrumbs?|masthead|footer|comments?|replies|respond|disqus|share|sharing|social|related|recommended|"
     r"newsletter|subscribe|signup|login|search|widget|pagination|pager|tags|copyright)(?:$|[-_])", re.I)
-_ARTICLE = re.compile(r"(?:^|\.)(?:article|main)(?:\.|$)")
+_HEADER_NAMES = re.compile(r"(?:^|[-_])header(?:$|[-_])", re.I)
+_ARTICLE_HEADER = re.compile(r"^(?:entry|post|article|story)[-_]+header$", re.I)
+# Names that tell how a page is laid out, such as has-sidebar or comments-open.
+_LAYOUT_NAMES = re.compile(r"^(?:has|with|without|no)[-_]|[-_](?:open|closed|enabled|disabled)$", re.I)
+_MAIN = {"article", "main"}
+_ARTICLE = re.compile(r"(?:^|(?<=\.))(?:article|main)(?:\..*|$)")
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
-def _element(name: str, attributes: str) -> str:
-    """An element's name, marked with ``!`` if it or its class names belong to the template."""
+def _element(name: str, attributes: str, around: list[str]) -> str:
+    """An element's name, marked with ``!`` if it or its class names belong to the template; a header within an article doesn't."""
+    if name in _MAIN:
+        return name
     names = [n for m in _NAMES.findall(attributes) for n in m.strip("\"'").split()] if "=" in attributes else []
-    return name + "!" * (name in _TEMPLATE_ELEMENTS or any(map(_TEMPLATE_NAMES.search, names)))
+    names = [n for n in names if not _LAYOUT_NAMES.search(n)]
+    header = (name == "header" or any(map(_HEADER_NAMES.search, names))) and _MAIN.isdisjoint(around) and not any(map(_ARTICLE_HEADER.search, names))
+    return name + "!" * (name in _TEMPLATE_ELEMENTS or any(map(_TEMPLATE_NAMES.search, names)) or header)
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
@@ -78,7 +88,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 end = re.compile(rf"</{name}(?![A-Za-z0-9:-])[^>]*+(?:>|\Z)", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
-        element = _element(name, tag[3])
+        element = _element(name, tag[3], around)
         if name == "br":
             text.append(" ")
         elif name in _INLINE and not element.endswith("!") and not (tag[1] and name + "!" in around):
@@ -185,10 +195,12 @@ def _shared(found: list[tuple[str, str]], wrapper: list[Part]) -> list[bool]:
 def main_text(page: str, wrapper: list[Part]) -> str:
     """Text of the page's article and main elements, or of all its blocks that are no template if these have none."""
     found = blocks(page)
-    if article := [text for key, text in found if "!" not in key and _ARTICLE.search(key)]:
+    inner = [_ARTICLE.search(key) for key, _ in found]
+    if article := [text for (key, text), within in zip(found, inner, strict=True) if within and "!" not in key]:
         return " ".join(article)
     shared = _shared(found, wrapper) if any(p.fixed for p in wrapper) else [False] * len(found)
-    kept = [(text, same) for (key, text), same in zip(found, shared, strict=True) if "!" not in key and "header" not in key.split(".")]
+    # Here every article lies in an element that looks like template, so that one says nothing about it.
+    kept = [(text, same and not within) for (key, text), within, same in zip(found, inner, shared, strict=True) if "!" not in (within[0] if within else key)]
     own = sum(len(text) for text, same in kept if not same)
     template = 2 * own > sum(len(text) for text, _ in kept)
     return " ".join(text for text, same in kept if not (same and template))

@@ -248,6 +248,19 @@ def test_copies_of_an_article_stay_whole(count):
     assert texts(plain) == ["All our pages " * (count == 1) + f"A text of its own, number {k}" for k in range(count)]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='content has-sidebar'><article><p>Text</p></article><div class=sidebar>side</div></div>", "Text"),
+    ("<div class='content has-sidebar'><p>Text</p><div class=sidebar>side</div></div>", "Text"),
+    ("<div class='sidebar-left'><nav>menu</nav><main class='nav-page'><p>Text</p></main></div>", "Text"),
+    ("<article class='post comments-open'><p>Text</p><div class=comments><p>first!</p></div></article>", "Text"),
+    ("<header>Site</header><article><header class='entry-header'><h1>Head</h1></header><p>Text</p></article>", "Head Text"),
+    ("<header class=has-logo>Site</header><div><header class='entry-header'><h1>Head</h1></header><p>Text</p></div>", "Head Text"),
+    ("<main><div class='page-header'><h1>Head</h1></div><p>Text</p></main><div id=comments><article>first!</article></div>", "Head Text"),
+])
+def test_layout_classes_are_no_template(page, text):
+    assert wrappers.main_text(page, wrappers.wrapper_of(page)) == text
+
+
 def test_archive_round_trip(spark, workdir):
     big = "WARC/1.1\r\n\r\n\r\n" * 3 + "é" * 1_400_000 + "\r\n\r\nWARC/1.1\r\n"
     bodies = [None, "", "short", "short", "same " * 300, "same " * 300, "same " * 300, big, "\r\n\r\n"]
