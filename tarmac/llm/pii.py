@@ -7,8 +7,9 @@ terms and identifiers occur together, the share of an identifier's information (
 seeing the term already gives.  Terms above one threshold are generalised to a placeholder, terms above a
 higher one are removed.
 
-Copies of one passage are no evidence: a pair counts by its different contexts, and only if most of its
-documents differ there.  NULL and empty texts have no spans.
+Copies of one passage are no evidence, nor do they hide any: documents that use a term in the same context
+count once, both beside the identifier and in the whole corpus.  Any word can be such a term, account names and
+customer numbers with digits too, unless the digits are part of an identifier.  NULL and empty texts have no spans.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import ready, stored, strings
-from tarmac.llm.words import NOT_ALPHANUMERIC, Splitter, text_blocks
+from tarmac.llm.words import NOT_ALPHANUMERIC, Splitter, Words, mix, text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -30,6 +31,7 @@ GENERALISE, REMOVE = 0.8, 0.95   # shares of an identifier's information
 MIN_CONTEXTS = 4
 CONTEXT_WORDS = 5
 BLOCK_TERMS = 1_000_000          # terms that one pass over the texts looks for
+BUFFER_USES = 1_000_000          # uses of terms that a task gathers before it passes them on
 
 Span = tuple[int, int]
 
@@ -76,26 +78,63 @@ def identifiers(text: str) -> list[list[Span]]:
     return [emails, ips, cards, phones]
 
 
+def _uses(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, number of the term, use) of each row and sorted term in it.
+
+    The use is a hash of the words around the term, the smallest one where a row has the term several times;
+    so a row counts once for a term, and rows that copy each other have the same use.
+    """
+    hashes = words.hash.astype(np.int64)
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    hit = np.flatnonzero(terms[at] == hashes)
+    if not len(hit):
+        return hit, hit, hit
+    row = np.searchsorted(words.first, hit, "right") - 1
+    begin, end, use = words.first[row], words.first[row + 1], np.zeros(len(hit), np.uint64)
+    for k in range(-CONTEXT_WORDS, CONTEXT_WORDS + 1):
+        near = hit + k
+        inside = (near >= begin) & (near < end)
+        use = use * np.uint64(0xD6E8FEB86659FD93) + np.where(inside, words.hash[np.where(inside, near, 0)], np.uint64(0))
+    key = row * len(terms) + at[hit]
+    order = np.argsort(key, kind="stable")
+    key, first = np.unique(key[order], return_index=True)
+    return key // len(terms), key % len(terms), np.minimum.reduceat(mix(use)[order], first).astype(np.int64)
+
+
 def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each identifier and word beside it."""
+    """A row for each identifier and word beside it, with the document's use of the word."""
     splitter, reach = Splitter(NOT_ALPHANUMERIC), 40 * CONTEXT_WORDS
     for b in batches:
-        ids, names, contexts, terms = [], [], [], []
-        for doc, text in zip(b.column(0).to_pylist(), strings(b.column(1)), strict=True):
-            for start, end in (s for spans in identifiers(text) for s in spans):
-                before = _WORD.findall(text, max(0, start - reach), start)[start > reach:][-CONTEXT_WORDS:]
-                after = _WORD.findall(text, end, end + reach)[: -1 if end + reach < len(text) else None][:CONTEXT_WORDS]
-                around = " ".join(before + after).translate(_LOWER)
-                near = {w for w in around.split() if not _DIGIT.search(w)}
-                ids += [doc] * len(near)
+        rows, names, contexts, terms = [], [], [], []
+        for row, text in enumerate(strings(b.column(1))):
+            spans = [s for same in identifiers(text) for s in same]
+            taken = bytearray(len(text) if spans else 0)
+            for start, end in spans:
+                taken[start:end] = b"\1" * (end - start)
+            for start, end in spans:
+                before = list(_WORD.finditer(text, max(0, start - reach), start))[start > reach:][-CONTEXT_WORDS:]
+                after = list(_WORD.finditer(text, end, end + reach))[: -1 if end + reach < len(text) else None][:CONTEXT_WORDS]
+                around = [m[0].translate(_LOWER) for m in before + after]
+                near = {w for w, m in zip(around, before + after, strict=True) if not _DIGIT.search(w) or 1 not in taken[m.start(): m.end()]}
+                rows += [row] * len(near)
                 names += [text[start:end]] * len(near)
-                contexts += [around] * len(near)
+                contexts += [" ".join(around)] * len(near)
                 terms += near
-        hashes = np.zeros(0, np.uint64)
-        for _, data, offsets in text_blocks(pa.array(terms, pa.string())):
-            hashes = np.concatenate([hashes, splitter.split(data, offsets).hash])
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(names, pa.string()), pa.array(contexts, pa.string()), pa.array(hashes.astype(np.int64))],
-                                         names=["doc_id", "identifier", "context", "term"])
+        if not terms:
+            continue
+        hashes = np.concatenate([splitter.split(data, offsets).hash for _, data, offsets in text_blocks(pa.array(terms, pa.string()))]).astype(np.int64)
+        wanted, number = np.unique(hashes, return_inverse=True)
+        keys, uses = [], []
+        for first, data, offsets in text_blocks(b.column(1)):
+            row, at, use = _uses(splitter.split(data, offsets), wanted)
+            keys.append((first + row) * len(wanted) + at)
+            uses.append(use)
+        keys, uses = np.concatenate([*keys, [np.iinfo(np.int64).max]]), np.concatenate([*uses, [0]])
+        own = np.array(rows) * len(wanted) + number
+        at = np.searchsorted(keys, own)
+        whole = keys[at] == own   # a piece of a word that an identifier cuts is no term
+        columns = [b.column(0).take(pa.array(rows)), pa.array(names, pa.string()), pa.array(contexts, pa.string()), pa.array(hashes), pa.array(uses[at])]
+        yield pa.RecordBatch.from_arrays([c.filter(pa.array(whole)) for c in columns], names=["doc_id", "identifier", "context", "term", "use"])
 
 
 def _blocks(terms: DataFrame, columns: list[str]) -> Iterator[list[np.ndarray]]:
@@ -114,31 +153,52 @@ def disclosing_terms(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """``(term, disclosure)``: hashed words and the largest share of an identifier's information they reveal."""
     ready(docs.sparkSession)
     corpus = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    near = stored(corpus.mapInArrow(_contexts, "doc_id long, identifier string, context string, term long"), "pii-contexts")
-    docs_of = near.select("identifier", "term", "doc_id").distinct().groupBy("identifier", "term").agg(F.count("*").alias("together"))
-    contexts = near.select("identifier", "term", "context").distinct().groupBy("identifier", "term").agg(F.count("*").alias("contexts"))
-    known = near.select("identifier", "doc_id").distinct().groupBy("identifier").agg(F.count("*").alias("present"))
-    pairs = stored(docs_of.join(contexts, ["identifier", "term"]).where(f"contexts >= {min_contexts} and 2 * contexts >= together")
-                   .join(known, "identifier"), "pii-pairs")
+    near = stored(corpus.mapInArrow(_contexts, "doc_id long, identifier string, context string, term long, use long"), "pii-contexts")
+
+    def different(column: str, *by: str) -> DataFrame:
+        return near.select(*by, column).distinct().groupBy(*by).agg(F.count("*").alias(f"{column}s"))
+
+    total = float(corpus.count())
+    known = (different("doc_id", "identifier").join(different("context", "identifier"), "identifier")
+             .select("identifier", F.expr(f"ln({total} / least(doc_ids, contexts))").alias("information")).where("information > 0"))
+    pairs = stored(different("context", "identifier", "term").where(f"contexts >= {min_contexts}")
+                   .join(different("use", "identifier", "term"), ["identifier", "term"]).join(known, "identifier"), "pii-pairs")
+    # With more uses than this a term reveals less than the threshold of every identifier.
+    most = pairs.groupBy("term").agg(F.max(F.expr(f"uses * exp({1 - threshold} * information) * 1.001 + 1")).alias("most"))
     seen = None
-    for (wanted,) in _blocks(pairs.select("term").distinct(), ["term"]):
-        def count(batches: Iterable[pa.RecordBatch], wanted: np.ndarray = wanted) -> Iterator[pa.RecordBatch]:
-            splitter, total = Splitter(NOT_ALPHANUMERIC), np.zeros(len(wanted), np.int64)
+    for wanted, limits in _blocks(most, ["term", "most"]):
+        def count(batches: Iterable[pa.RecordBatch], wanted: np.ndarray = wanted, limits: np.ndarray = limits) -> Iterator[pa.RecordBatch]:
+            """Different uses of each term, or one NULL for all uses of a term that has passed its limit."""
+            splitter, common, found, size = Splitter(NOT_ALPHANUMERIC), np.zeros(len(wanted), bool), [], 0
+
+            def different_uses() -> pa.RecordBatch:
+                at, use = (np.concatenate(c) for c in zip(*found, strict=True))
+                use, first = np.unique(use, return_index=True)
+                at = at[first]
+                over = np.flatnonzero(np.bincount(at, minlength=len(wanted)) > limits)
+                common[over] = True
+                rare = ~common[at]
+                return pa.RecordBatch.from_arrays([pa.array(np.concatenate([wanted[at[rare]], wanted[over]])),
+                                                   pa.concat_arrays([pa.array(use[rare]), pa.nulls(len(over), pa.int64())])], names=["term", "use"])
+
             for b in batches:
                 for _, data, offsets in text_blocks(b.column(0)):
-                    words = splitter.split(data, offsets)
-                    at = np.minimum(np.searchsorted(wanted, words.hash.astype(np.int64)), len(wanted) - 1)
-                    hit = np.flatnonzero(wanted[at] == words.hash.astype(np.int64))
-                    row = np.searchsorted(words.first, hit, "right")
-                    total += np.bincount(np.unique(row * len(wanted) + at[hit]) % len(wanted), minlength=len(wanted))
-            yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(total)], names=["term", "n"])
-
-        part = corpus.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+                    _, at, use = _uses(splitter.split(data, offsets), wanted)
+                    found.append((at[~common[at]], use[~common[at]]))
+                    size += len(found[-1][0])
+                    if size > BUFFER_USES:
+                        yield different_uses()
+                        found, size = [], 0
+            if found:
+                yield different_uses()
+
+        part = corpus.select("text").mapInArrow(count, "term long, use long").distinct()
+        part = part.groupBy("term").agg(F.count("*").alias("n"), F.expr("bool_or(use is null)").alias("common")).where("not common")
         seen = part if seen is None else seen.union(part)
     if seen is None:
         return pairs.select("term", F.lit(1.0).alias("disclosure")).limit(0)
-    share = F.expr(f"1 + ln(least(1D, together / n)) / ln({float(corpus.count())} / present)")
-    return (pairs.join(seen, "term").groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= threshold))
+    share = F.expr("1 + ln(least(1D, uses / n)) / information")
+    return stored(pairs.join(seen, "term").groupBy("term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= threshold), "pii-terms")
 
 
 def _term_spans(texts: pa.Array, terms: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:

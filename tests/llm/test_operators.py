@@ -99,6 +99,18 @@ def test_terms_beside_one_address_are_masked(spark):
     assert texts[0][start:end] == "zorblax" and spans[len(texts) - 1].email == []
 
 
+def test_copies_neither_hide_nor_make_disclosing_terms(spark):
+    texts = [" ".join([*words(6, k), "Zorblax", "kx4711", "one@two.example 4111 1111 1111 1111", *words(6, 100 + k)]) for k in range(10)]
+    texts += [texts[0]] * 200
+    # An everyday word that stands beside an address in four contexts, one of them copied, and elsewhere in many.
+    texts += [" ".join([*words(6, 200 + k), "market by@other.example", *words(6, 300 + k)]) for k in range(4)]
+    texts += [texts[-1]] * 200 + [" ".join([*words(9, 400 + k), "market", *words(9, 500 + k)]) for k in range(60)]
+    table = docs(spark, texts)
+    found = pii.personal_data(table, pii.disclosing_terms(table)).collect()
+    assert {r.doc_id: [texts[r.doc_id][a:b] for a, b in r.term] for r in found} == {k: ["Zorblax", "kx4711"] if k < 210 else [] for k in range(len(texts))}
+    assert pii.disclosing_terms(docs(spark, ["éa@b.example"])).count() == 0
+
+
 def test_maximal_segments_equal_brute_force():
     rng = random.Random(4)
     for _ in range(300):
