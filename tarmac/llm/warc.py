@@ -7,7 +7,8 @@ that starts each record also separates the rows when reading.  A payload that co
 it.  All segments of a record lie in one file in order, so reading carries one digest from row to row.
 
 Equal payloads of at least 1000 bytes are stored once, with the largest page id; the others are ``revisit``
-records that refer to it.  A NULL payload is empty, a NULL URL is left out.
+records that refer to it.  A NULL payload is empty, a NULL URL is left out.  Every row is a record of its own:
+repeated page ids stay repeated, and a page without an id is stored whole and read back without one.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ REVISIT_BYTES = 1000
 VERSION = b"WARC/1.1\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
-_RECORD = re.compile(rb"<urn:page:(-?[0-9]+)>")
+_RECORD = re.compile(rb"<urn:page:(-?[0-9]+|null)>")
 
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -46,18 +47,24 @@ def chunks(payload: memoryview, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         begin = end
 
 
+def _page(name: bytes) -> int | None:
+    number = _RECORD.match(name)[1]
+    return None if number == b"null" else int(number)
+
+
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose last column is the payload, with its length and digest added."""
     for b in batches:
-        last = [[*((d, n) for _, _, d, n in chunks(memoryview(p or b"")))][-1] for p in b.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([b.column(0), pa.array([n for _, n in last], pa.int64()), pa.array([d for d, _ in last], pa.string())],
-                                         names=["page_id", "payload_bytes", "payload_digest"])
+        last = [[*((d, n) for _, _, d, n in chunks(memoryview(p or b"")))][-1] for p in b.column(b.num_columns - 1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([*b.columns, pa.array([n for _, n in last], pa.int64()), pa.array([d for d, _ in last], pa.string())],
+                                         names=[*b.schema.names, "payload_bytes", "payload_digest"])
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """WARC records as text, without the blank lines that end them."""
     for b in batches:
         for page, url, payload, digest, size, refers_to, date in zip(*(c.to_pylist() for c in b.columns), strict=True):
-            name = f"urn:page:{page}"
+            name = f"urn:page:{'null' if page is None else page}"
             head = [f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}",
                     f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http;msgtype=response"]
             if url is not None:
@@ -83,12 +90,13 @@ def write_archive(pages: DataFrame, path: str, date: str, page_id: str = "page_i
     """Write one WARC record per row below ``path``, a new folder; ``date`` is the records' WARC-Date."""
     ready(pages.sparkSession)
     pages = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(payload).cast("binary").alias("payload"))
-    digests = stored(pages.select("page_id", "payload").mapInArrow(_digests, "page_id long, payload_bytes long, payload_digest string"), "warc-digests")
+    digested = pages.mapInArrow(_digests, "page_id long, url string, payload binary, payload_bytes long, payload_digest string")
+    digests = stored(digested.select("page_id", "payload_bytes", "payload_digest"), "warc-digests")
     same = (digests.where(f"payload_bytes >= {REVISIT_BYTES}").groupBy("payload_digest", "payload_bytes")
-            .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    facts = stored(digests.join(same, ["payload_digest", "payload_bytes"], "left")
-                   .select("page_id", "payload_digest", "payload_bytes", F.expr("if(first <> page_id, first, null)").alias("refers_to")), "warc-roles")
-    rows = pages.join(facts, "page_id").select("page_id", "url", "payload", "payload_digest", "payload_bytes", "refers_to", F.lit(date))
+            .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    key = ["page_id", "payload_digest", "payload_bytes"]
+    revisits = stored(digests.join(same, key[1:]).where("refers_to <> page_id").select(*key, "refers_to").distinct(), "warc-revisits")
+    rows = digested.join(revisits, key, "left").select("page_id", "url", "payload", "payload_digest", "payload_bytes", "refers_to", F.lit(date))
     (rows.mapInArrow(_segments, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
@@ -103,7 +111,7 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = head[b"WARC-Type"].decode()
         url = head[b"WARC-Target-URI"].decode() if b"WARC-Target-URI" in head else None
         if kind == "revisit":
-            return page, url, body_length, head[b"WARC-Payload-Digest"][5:].decode(), kind, int(_RECORD.match(head[b"WARC-Refers-To"])[1])
+            return page, url, body_length, head[b"WARC-Payload-Digest"][5:].decode(), kind, _page(head[b"WARC-Refers-To"])
         if length != body_length or digest.hexdigest() != head[b"WARC-Payload-Digest"][5:].decode():
             raise ValueError(f"record {page}: its payload of {length} bytes is incomplete or changed")
         return page, url, length, digest.hexdigest(), kind, None
@@ -121,7 +129,7 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     out.append(done())
                 http, _, block = block.partition(b"\r\n\r\n")
                 size = int(re.search(rb"Content-Length: ([0-9]+)", http)[1])
-                current, digest, length = (head, int(_RECORD.match(head[b"WARC-Record-ID"])[1]), size), hashlib.sha1(), 0
+                current, digest, length = (head, _page(head[b"WARC-Record-ID"]), size), hashlib.sha1(), 0
             digest.update(block)
             length += len(block)
         yield batch(schema, zip(*out, strict=True) if out else [[]] * 6)

@@ -283,3 +283,12 @@ def test_archive_round_trip(spark, workdir):
         data = (body or "").encode()
         assert (found[k].payload_bytes, found[k].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert (found[k].record_type, found[k].refers_to) == (("revisit", 6) if k in (4, 5) else ("response", None))
+
+
+def test_archive_keeps_rows_without_an_id_and_repeated_ones(spark, workdir):
+    same = "same " * 300
+    rows = [(None, "u", "a"), (None, "u", same), (1, "u", "b"), (1, "v", "c"), (1, "u", same), (1, "u", same), (2, "u", same), (2, "u", same)]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), f"{workdir}/warc", "2026-06-01T00:00:00Z")
+    found = [(r.page_id, r.url, r.payload_digest, r.refers_to) for r in warc.read_archive(spark, f"{workdir}/warc").collect()]
+    expected = [(k, u, hashlib.sha1(b.encode()).hexdigest(), 2 if k == 1 and b == same else None) for k, u, b in rows]
+    assert sorted(found, key=str) == sorted(expected, key=str)
