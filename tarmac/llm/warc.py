@@ -1,8 +1,8 @@
 """WARC archives written and read by all tasks, with large payloads in chunks.
 
-A payload never has to be held as one record: it becomes rows of a record id and a chunk number, each with the
-digest and length so far, and each chunk is a WARC segment of its own (``continuation`` records, as the format
-provides).  Spark's text writer stores the segments, gzipped, in any file system it can reach; the version line
+No record of an archive holds a long payload whole: each chunk is a WARC segment of its own (``continuation`` records, as the
+format provides).  The task that writes a page does hold its payload and all its segments at once, so memory grows with the longest
+page.  Spark's text writer stores the segments, gzipped, in any file system it can reach; the version line
 that starts each record also separates the rows when reading.  A payload that contains that line is cut inside
 it.  All segments of a record lie in one file in order, so reading carries one digest from row to row.
 
