@@ -15,7 +15,8 @@ least 75 %.  The join is exact:
   components is then compared pair by pair, so a group of n near copies costs about n comparisons and
   still no link between components is missed.  Buckets of very common shingles are salted.
 
-NULL, empty and wordless texts have no shingles and are linked with nothing.
+The result is the groups, not the links: most links within a group are never looked at, so neither they nor a
+document's number of links are known.  NULL, empty and wordless texts have no shingles and are linked with nothing.
 """
 
 from __future__ import annotations
