@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, decontaminate, jaccard, language, pii, quality, toxicity, urls, warc, wrappers
+from tarmac.llm import (bpe, decontaminate, jaccard, language, packing, phrases, pii, quality, resampling, toxicity, urls,
+                        warc, wrappers)
 from tarmac.session import new_work_dir
 
 ARCHIVE_DATE = "2026-06-01T00:00:00Z"
+SEQUENCE_TOKENS = 1024
+END_TOKEN = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,12 +68,17 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"), F.array_join(F.concat(base, listed(pii.TERM)), ",").alias("spans"))
 
 
+def _tokenizer() -> str:
+    """The byte-level BPE file of 50k tokens in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of every document, encoded and decoded again.
 
     ``tokenizer`` is a byte-level BPE file, by default the 50k vocabulary in the folder ``TOKENIZER_DIR`` names.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or _tokenizer()
     both = bpe.round_trip(table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
     return both.select("doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))
@@ -96,3 +104,22 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article's text of every page."""
     pages = table(spark, folder, "pages")
     return wrappers.extract(pages, wrappers.infer_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def document_packing(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1024 tokens; ``tokenizer`` as in ``document_tokens``."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, tokenizer or _tokenizer(), SEQUENCE_TOKENS, END_TOKEN)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack(digests, SEQUENCE_TOKENS)
+
+
+def document_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted draw of a quarter of the documents, likelier the more they read like the benchmark."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
