@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
     run.add_argument("--month", default=None, help="usage bucket silver reads (default: this run's bucket)")
     run.add_argument("--stop-after", choices=["bronze", "silver", "gold"], default=None)
+    run.add_argument("--by-name", action="store_true", help="let <layer>.<table> lead to the newest complete tables")
+    run.add_argument("--incremental", action="store_true", help="add new flights to silver instead of rebuilding it")
     run.add_argument("--audit", action="store_true", help="print the table audit afterwards")
     adopt = sub.add_parser("adopt", help="store existing bronze tables in the warehouse")
     adopt.add_argument("--sources", required=True)
@@ -68,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         layout = layout_of(wh)
         report = pipeline.daily_run(spark, load(spark, args.sources, FLIGHTS), load(spark, args.sources, GPU),
                                     load(spark, args.sources, PCA), load(spark, args.sources, ROUTES), layout,
-                                    args.run_date, args.month, stop_after=args.stop_after)
+                                    args.run_date, args.month, stop_after=args.stop_after,
+                                    by_name=args.by_name, incremental=args.incremental)
         for (layer, name), n in sorted(report.counts.items()):
             print(f"{layer}.{name}: {n} rows")
         for fmt, path in report.exports.items():

@@ -274,3 +274,37 @@ FROM flight_schedule_data
 WHERE date_diff('day', DATE '2026-06-01', CAST(estimated_time_of_departure AS DATE)) > 30
 """
 
+
+
+def bronze_flight_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every source flight row that the stored bronze table lacks; return the whole table."""
+    target = _seed_flights(spark, folder, Warehouse.fresh(spark, "bronze-reconcile"))
+    bronze.reconcile(spark, load(spark, folder, FLIGHTS), target, RUN_DATE)
+    return storage.read_table(spark, target)
+
+
+BRONZE_FLIGHT_RECONCILE_SQL = """
+SELECT * FROM flight_schedule_bronze
+UNION ALL
+SELECT *, DATE '2026-06-01' FROM flight_schedule_data s
+WHERE NOT EXISTS (
+  SELECT 1 FROM flight_schedule_bronze b
+  WHERE b.flight_id = s.flight_id AND b.airline_id IS NOT DISTINCT FROM s.airline_id AND b.gate_id IS NOT DISTINCT FROM s.gate_id
+    AND b.estimated_time_of_arrival IS NOT DISTINCT FROM s.estimated_time_of_arrival
+    AND b.estimated_time_of_departure IS NOT DISTINCT FROM s.estimated_time_of_departure
+    AND b.touch_down_time IS NOT DISTINCT FROM s.touch_down_time AND b.take_off_time IS NOT DISTINCT FROM s.take_off_time
+    AND b.on_block_time IS NOT DISTINCT FROM s.on_block_time AND b.off_block_time IS NOT DISTINCT FROM s.off_block_time)
+"""
+
+
+def gpu_session_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for every session in the power feed's monthly buckets: first and last delivery, and since when it is missing."""
+    return bronze.session_history(load(spark, folder, GPU_MONTHLY))
+
+
+GPU_SESSION_HISTORY_SQL = """
+SELECT device_id, airline_id, gate_id, event_start_time, event_end_time,
+       min(DataLoadDate) AS first_load, max(DataLoadDate) AS last_load,
+       (SELECT min(d) FROM (SELECT DISTINCT DataLoadDate AS d FROM gpu_dataset_monthly) WHERE d > max(g.DataLoadDate)) AS missing_since
+FROM gpu_dataset_monthly g GROUP BY ALL
+"""

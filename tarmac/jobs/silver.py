@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.functions.temporal import minutes_between, shift_timezone
 from tarmac.functions.measures import turnaround_flag
+from tarmac.jobs.bronze import BRONZE_FLIGHT_INCREMENTAL_LOAD_SQL
 from tarmac.jobs.common import RUN_DATE, RUN_MONTH, Warehouse, load
 from tarmac.plans import bronze, silver
 from tarmac.sources import storage
 from tarmac.sources.feeds import (
-    FLIGHT_COLUMNS, FLIGHT_TIME_COLUMNS, FLIGHTS, GPU, GPU_MONTHLY, PCA, ROUTES,
+    FLIGHT_COLUMNS, FLIGHT_TIME_COLUMNS, FLIGHTS, FLIGHTS_BRONZE, GPU, GPU_MONTHLY, PCA, ROUTES,
 )
 
 
@@ -231,3 +232,16 @@ SELECT coalesce(g.column_name, p.column_name) AS column_name, g.spark_type AS gp
        coalesce(g.spark_type = p.spark_type, false) AS matches
 FROM g FULL JOIN p ON g.column_name = p.column_name
 """
+
+
+def silver_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the silver rows of the existing bronze flights, load a day's flights into bronze, and add those alone to silver."""
+    wh = Warehouse.fresh(spark, "silver-incremental")
+    bronze.adopt_flight_table(spark, load(spark, folder, FLIGHTS_BRONZE), wh.bronze.flights)
+    silver.update_silver_flights(spark, wh.bronze.flights, wh.silver_flights)
+    bronze.incremental_load(spark, load(spark, folder, FLIGHTS), wh.bronze.flights, RUN_DATE)
+    silver.update_silver_flights(spark, wh.bronze.flights, wh.silver_flights)
+    return storage.read_table(spark, wh.silver_flights)
+
+
+SILVER_FLIGHTS_INCREMENTAL_SQL = silver_flights_sql(f"({BRONZE_FLIGHT_INCREMENTAL_LOAD_SQL})")

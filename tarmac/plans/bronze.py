@@ -10,10 +10,8 @@ Six loads run each day, independently of each other:
   to the bucket named after the day before the run);
 * routes -- a full refresh that replaces rows and schema.
 
-The flight load is idempotent: its rows go into the ``DataLoadDate``
-partition of the run and a completion marker is written afterwards, so a run
-that stopped half-way is redone from the stored state and a completed run is
-never appended twice.
+The flight load is idempotent: it starts from the latest departure date stored,
+and a write that stopped half-way shows none of its rows.
 """
 
 from __future__ import annotations
@@ -23,9 +21,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tarmac.functions.temporal import day_label
 from tarmac.sources import storage
+from tarmac.sources.feeds import USAGE_EVENT_COLUMNS
 
 LOAD_DATE = "DataLoadDate"
 
@@ -100,6 +100,25 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: str, run_da
     return counted()
 
 
+def missing_rows(source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Source rows, with all their copies, that no loaded row equals in every source column (NULL equal to NULL)."""
+    columns = source.columns
+    seen = loaded.select(*columns).distinct()
+    return source.join(seen, [source[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
+
+
+def reconcile(spark: SparkSession, source: DataFrame, target: str, run_date: dt.date) -> int:
+    """Append every source row that the stored table lacks: late, undated and revised ones.
+
+    The source's columns decide whether a row is stored; one stored copy is enough.  Stored rows stay as they are.  All
+    missing rows appear at once or none, and a second run adds nothing.  Returns the number of rows added.
+    """
+    loaded = storage.read_table(spark, target)
+    rows, counted = counted_rows(stamp_load_date(missing_rows(source, loaded), run_date))
+    storage.append_merge_schema(spark, rows, target, [LOAD_DATE])
+    return counted()
+
+
 def counted_rows(df: DataFrame):
     """Attach a row counter that is filled by the next action (a write), with no extra pass.
 
@@ -158,6 +177,20 @@ def month_rows(monthly: DataFrame, month: str) -> DataFrame:
     return monthly.where(F.col("load_month") == month).drop("load_month")
 
 
+def session_history(monthly: DataFrame) -> DataFrame:
+    """Fold the full copies in monthly buckets into one row per session: ``first_load``, ``last_load``, ``missing_since``.
+
+    Every load date marks one copy of the feed, whatever its bucket.  ``missing_since`` is the first copy after the last one
+    that holds the session, NULL while the newest copy still does.  A gap in between isn't reported.
+    """
+    sessions = monthly.groupBy(*USAGE_EVENT_COLUMNS).agg(F.min(LOAD_DATE).alias("first_load"), F.max(LOAD_DATE).alias("last_load"))
+    dates = monthly.select(F.col(LOAD_DATE).alias("last_load")).distinct()
+    # One row for each day of loading, so the list stays short however many sessions there are.
+    following = dates.withColumn("missing_since", F.lead("last_load").over(Window.orderBy("last_load")))
+    return (sessions.join(F.broadcast(following), "last_load", "left")
+            .select(*USAGE_EVENT_COLUMNS, "first_load", "last_load", "missing_since"))
+
+
 def full_refresh(spark: SparkSession, source: DataFrame, target: str, run_date: dt.date) -> None:
     """Replace rows and schema of ``target`` with a stamped copy of ``source``."""
     storage.overwrite_table(spark, stamp_load_date(source, run_date), target, keep_columns=False)

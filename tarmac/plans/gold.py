@@ -97,3 +97,16 @@ def flight_usage_join(flights: DataFrame, usage: DataFrame) -> DataFrame:
     f = flights.select(*columns)
     u = usage.select(*USAGE_KEYS, *USAGE_GOLD_COLUMNS)
     return left_join_split(f, u, USAGE_KEYS, USAGE_GOLD_COLUMNS).select(*columns, *USAGE_GOLD_COLUMNS)
+
+
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that only one of two gold tables holds: ``change`` (``added`` or ``removed``), then the gold columns.
+
+    NULL equals NULL.  Both tables hold distinct rows, so one aggregation over both finds the rows without a partner.  A
+    column that only one table has is NULL in the other.
+    """
+    both = (before.withColumn("change", F.lit("removed"))
+            .unionByName(after.withColumn("change", F.lit("added")), allowMissingColumns=True))
+    columns = [c for c in both.columns if c != "change"]
+    single = both.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"), F.max("change").alias("change")).where("_n = 1")
+    return single.select("change", *columns)

@@ -26,7 +26,8 @@ from tarmac.functions.measures import (
     turnaround_flag,
 )
 from tarmac.functions.temporal import SOURCE_ZONE, TARGET_ZONE, minutes_between, shift_all_timestamps, shift_timezone
-from tarmac.plans.bronze import LOAD_DATE, stamp_load_date, tag_source
+from tarmac.plans.bronze import LOAD_DATE, counted_rows, stamp_load_date, tag_source
+from tarmac.sources import storage
 from tarmac.sources.feeds import FLIGHT_COLUMNS, FLIGHT_TIME_COLUMNS, USAGE_TIME_COLUMNS
 
 USAGE_SILVER_COLUMNS = [
@@ -119,6 +120,22 @@ def silver_flights(flights: DataFrame, run_date: dt.date | None = None, src: str
     return _ordered(flight_measures(df, end_col), FLIGHT_SILVER_COLUMNS)
 
 
+def update_silver_flights(spark: SparkSession, bronze_flights: str, target: str) -> int:
+    """Append to the stored silver flights what the stored bronze flights have gained since the last update.
+
+    The number of the newest bronze write taken over is published with the rows, so a stopped update leaves no trace
+    and a repeated one adds nothing.  Bronze rows are told apart by their write and not by their load date, so a second
+    load on one day is picked up as well.  Returns the number of rows added.
+    """
+    done = storage.last_note(spark, target).get("bronze_write", 0)
+    rows, newest = storage.read_since(spark, bronze_flights, done)
+    if newest == done and storage.table_exists(spark, target):
+        return 0
+    rows, counted = counted_rows(silver_flights(rows))
+    storage.append_merge_schema(spark, rows, target, [LOAD_DATE], note={"bronze_write": newest})
+    return counted()
+
+
 def silver_routes(routes: DataFrame, run_date: dt.date | None = None, src: str = SOURCE_ZONE,
                   dst: str = TARGET_ZONE) -> DataFrame:
     """Shift every timestamp column of the routes once; ``take_off_time`` always.

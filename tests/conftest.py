@@ -15,6 +15,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="warehouse-", dir="/tmp"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
