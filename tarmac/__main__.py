@@ -19,10 +19,10 @@ import sys
 
 
 def _jobs() -> dict:
-    from tarmac.jobs import bronze, gold, metrics, pipeline, quality, silver, streaming
+    from tarmac.jobs import bronze, equipment, gold, metrics, pipeline, quality, silver, streaming
 
     out = {}
-    for mod in (bronze, silver, gold, quality, metrics, pipeline, streaming):
+    for mod in (bronze, equipment, silver, gold, quality, metrics, pipeline, streaming):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and not name.startswith("_") and params == ["spark", "folder"]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.jobs.common import Warehouse, load
-from tarmac.plans import bronze, metrics, silver
+from tarmac.plans import bronze, forecast, metrics, silver
 from tarmac.sources import storage
 from tarmac.sources.feeds import FLIGHTS, GPU, GPU_MONTHLY, PCA
 
+FORECAST_FROM = dt.datetime(2026, 5, 25)
+
 
 def _usage(spark: SparkSession, folder: str) -> DataFrame:
     return silver.union_feeds(load(spark, folder, GPU), load(spark, folder, PCA))
@@ -252,3 +256,8 @@ FROM e JOIN mo ON e.device_id IS NOT DISTINCT FROM mo.device_id AND e.airline_id
   AND e.event_end_time IS NOT DISTINCT FROM mo.event_end_time
 GROUP BY load_month, DataLoadDate
 """
+
+
+def turnaround_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the turnaround of every flight that came on block since the model's date."""
+    return forecast.turnaround_forecast(_flights(spark, folder), FORECAST_FROM)

@@ -6,11 +6,11 @@ import math
 import duckdb
 import pytest
 
-from tarmac.jobs import bronze, gold, metrics, pipeline, quality, silver, streaming
+from tarmac.jobs import bronze, equipment, gold, metrics, pipeline, quality, silver, streaming
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_rows
 
-MODULES = [bronze, silver, gold, quality, metrics, pipeline, streaming]
+MODULES = [bronze, equipment, silver, gold, quality, metrics, pipeline, streaming]
 
 
 def jobs_with_sql():
