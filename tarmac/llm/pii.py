@@ -72,7 +72,7 @@ def identifiers(text: str) -> list[list[Span]]:
     emails = list(_emails(text)) if "@" in text else []
     if not _DIGIT.search(text):
         return [emails, [], [], []]
-    ips = [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    ips = [m.span() for m in _IP.finditer(text) if all(len(d := p.lstrip("0")) < 4 and int(d or 0) <= 255 for p in m[0].split("."))]
     cards = [m.span() for m in _CARD.finditer(text) if len(m[0]) > 12 and 13 <= len(d := _NO_DIGIT.sub("", m[0])) <= 19 and luhn(d)]
     phones = [m.span() for m in _PHONE.finditer(text) if 9 <= len(_NO_DIGIT.sub("", m[0])) <= 15] if "+" in text else []
     return [emails, ips, cards, phones]
