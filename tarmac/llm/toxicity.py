@@ -159,9 +159,16 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def score_text(places: list[int], gains: list[float], n_words: int, rate: float, loss: float = LOSS) -> float:
-    """Probability that the segments of a text of ``n_words`` words aren't chance."""
-    surprise = [max(0.0, rate * s - np.log(n_words)) for _, _, s in segments(places, gains, loss)]
-    return float(np.exp(-n_words if not any(surprise) else -np.exp(-sum(surprise))))
+    """How likely it is that the segments of a text of ``n_words`` words aren't chance; 0 without any.
+
+    Segments that chance alone doesn't explain add up.  Where it explains them all, the best one still ranks the text,
+    below all texts with more than that.
+    """
+    surprise = [rate * s - float(np.log(n_words)) for _, _, s in segments(places, gains, loss)]
+    if not surprise:
+        return 0.0
+    beyond = sum(s for s in surprise if s > 0)
+    return float(np.exp(-np.exp(-beyond)) if beyond else np.exp(-1) / (1 - max(surprise)))
 
 
 def _scored(column: pa.Array, lexicon: Lexicon, loss: float) -> tuple[np.ndarray, list[list[dict]]]:
