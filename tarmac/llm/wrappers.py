@@ -35,9 +35,9 @@ from tarmac.llm.urls import url_host
 
 GROUP_BLOCKS = 6       # longest group of blocks looked for as a repeated one
 
-_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "select", "object", "canvas", "audio", "video"}
+_RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "annotation", "select", "object", "canvas", "audio", "video"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+           "label", "mark", "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "msub", "msup", "mtext", "q", "s", "semantics", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _LEAVES = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "dt", "dd", "hr", "option", "meta", "link", "base", "input", "param",
            "source", "track", "area", "col", "embed", "html", "body", "tbody", "thead", "tfoot"}
 _TEMPLATE_ELEMENTS = {"head", "nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset"}
@@ -45,6 +45,7 @@ _TEMPLATE_NAMES = re.compile(
     r"(?:^|[-_])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|sidebar|side|menu|nav|"
     r"navigation|navbar|breadcrumbs?|masthead|footer|comments?|replies|respond|disqus|share|sharing|social|related|recommended|"
     r"newsletter|subscribe|signup|login|search|widget|pagination|pager|tags|copyright)(?:$|[-_])", re.I)
+_BARE_NAME = re.compile(r"^[\"']?(?:ads?|adverts?|comments?|respond|disqus_thread|share|sidebar|sponsored|footer|related|newsletter)[\"']?$", re.I)
 _HEADER_NAMES = re.compile(r"(?:^|[-_])header(?:$|[-_])", re.I)
 _ARTICLE_HEADER = re.compile(r"^(?:entry|post|article|story)[-_]+header$", re.I)
 # Names that tell how a page is laid out, such as has-sidebar or comments-open.
@@ -52,14 +53,20 @@ _LAYOUT_NAMES = re.compile(r"^(?:has|with|without|no)[-_]|[-_](?:open|closed|ena
 _MAIN = {"article", "main"}
 _ARTICLE = re.compile(r"(?:^|(?<=\.))(?:article|main)(?:\..*|$)")
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z))""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
 def _element(name: str, attributes: str, around: list[str]) -> str:
     """An element's name, marked with ``!`` if it or its class names belong to the template; a header within an article doesn't."""
     if name in _MAIN:
         return name
-    names = [n for m in _NAMES.findall(attributes) for n in m.strip("\"'").split()] if "=" in attributes else []
+    found = _NAMES.findall(attributes) if "=" in attributes else []
+    if not _MAIN.isdisjoint(around):
+        # An article's own words make the ids of its headings and sections, and names within a line, such as share-price.
+        # There only a bare name is a sign, and none on a heading or section.
+        found = [(kind, n) for kind, n in found if (kind.lower() != "id" and name not in _INLINE)
+                 or (name not in _LEAVES and name != "section" and _BARE_NAME.search(n))]
+    names = [n for _, value in found for n in value.strip("\"'").split()]
     names = [n for n in names if not _LAYOUT_NAMES.search(n)]
     header = (name == "header" or any(map(_HEADER_NAMES.search, names))) and _MAIN.isdisjoint(around) and not any(map(_ARTICLE_HEADER.search, names))
     return name + "!" * (name in _TEMPLATE_ELEMENTS or any(map(_TEMPLATE_NAMES.search, names)) or header)
