@@ -86,6 +86,11 @@ def test_identifiers_match_the_plain_patterns():
     assert pii.identifiers("1" * 300_000 + "a" * 300_000 + "@") == [[], [], [], []]
 
 
+def test_address_parts_of_any_length():
+    zeros = "0" * 5000
+    assert pii.identifiers(f"1.2.3.{zeros} 1.2.3.{zeros}7 1.2.3.{zeros}256")[1] == [(0, 5006), (5007, 10014)]
+
+
 def test_terms_beside_one_address_are_masked(spark):
     texts = [f"{a} {b} zorblax one@two.example {c} {d}" for a, b, c, d in zip(*[iter(words(40, 5))] * 4, strict=True)]
     texts += [" ".join(words(50, k)) for k in range(40)] + ["copied quux near@by.example text"] * 9 + [None, ""]
@@ -128,6 +133,14 @@ def test_maximal_segments_equal_brute_force():
         assert sorted(s for _, _, s in toxicity.segments(at, [scores[k] for k in at])) == pytest.approx(sorted(best(0, len(scores))))
 
 
+def test_scores_rise_with_the_evidence():
+    gains = [0.01, 3.0, 5.0, 6.9, 6.91, 7.2, 9.0, 20.0]
+    scores = [toxicity.score_text([500], [g], 1000, 1.0, 0.1) for g in gains]
+    assert scores == sorted(set(scores)) and 0 < scores[0] and scores[-1] <= 1
+    assert toxicity.score_text([], [], 1, 1.0) == 0.0
+    assert [s >= 0.5 for s in scores] == [g - float(np.log(1000)) > -np.log(np.log(2)) for g in gains]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     table, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
@@ -273,6 +286,17 @@ def test_layout_classes_are_no_template(page, text):
     assert wrappers.main_text(page, wrappers.wrapper_of(page)) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<h2 id=search>Search</h2><p>a</p>", "Search a"),
+    ("<h2 id='related-work'>Related work</h2><section id='related-work'><p>b</p></section>", "Related work b"),
+    ("<p>At <span class='share-price'>42</span> now <span class=ad>Buy!</span></p>", "At 42 now"),
+    ("<p>let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be</p><div id=comments>first!</div><div class=ad>Buy!</div>", "let x=1 be"),
+])
+def test_names_made_from_an_articles_words_are_no_template(page, text):
+    page = f"<article>{page}</article>"
+    assert wrappers.main_text(page, wrappers.wrapper_of(page)) == text
+
+
 def test_archive_round_trip(spark, workdir):
     big = "WARC/1.1\r\n\r\n\r\n" * 3 + "é" * 1_400_000 + "\r\n\r\nWARC/1.1\r\n"
     bodies = [None, "", "short", "short", "same " * 300, "same " * 300, "same " * 300, big, "\r\n\r\n"]
