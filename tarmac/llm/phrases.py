@@ -1,10 +1,11 @@
 """Frequent phrases and their collocation strength, from suffix subtrees of bounded size.
 
 All suffixes of a corpus, cut after a phrase's longest length, form a tree whose node totals are the phrases'
-frequencies.  The tree is never built as a whole.  Word counts and then counts of word pairs show which suffixes can
-hold a frequent phrase; only those become leaves, each with its number of occurrences.  The leaves are split by their
-first words: prefixes are grouped until a group fills its budget of leaves, and a prefix that is too large on its own
-is extended by its next word.  Each group's subtree is then read from its sorted leaves, independently of the others.
+frequencies.  The tree is never built as a whole.  Counts of words, then of pairs, then of triples show which suffixes
+can hold a frequent phrase and how far; only those become leaves, each with its number of occurrences.  The leaves are
+split by their first words: prefixes share a group as long as its budget of leaves allows, and a prefix that is too
+large on its own is extended by its next word.  Each group's subtree is then read from its sorted leaves, independently
+of the others.
 
 Words are told apart by 64-bit hashes of language and spelling.
 """
@@ -12,6 +13,7 @@ Words are told apart by 64-bit hashes of language and spelling.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -34,8 +36,9 @@ BLOCK_BYTES = 1 << 20
 KEYS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
 _U = np.uint64
-_WORDS = pa.schema([("id", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
-_PAIRS = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
+_WORDS = pa.schema([("id", pa.int64()), ("lang", pa.string()), ("n", pa.int64())])
+_RUNS = pa.schema([("run", pa.int64()), ("n", pa.int64())])
+_SPELLING = pa.schema([("id", pa.int64()), ("word", pa.string())])
 _LEAVES = pa.schema([*((k, pa.int64()) for k in KEYS), ("n", pa.int64())])
 
 
@@ -76,12 +79,24 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words; id 0 stands for all words of a language."""
     for b in _blocks(batches):
         ids, at, counts = np.unique(b.ids, return_index=True, return_counts=True)
-        text = b.data.tobytes().lower()
+        totals = Counter()
+        for row, n in enumerate(np.bincount(b.row).tolist()):
+            totals[b.langs[row]] += n
+        yield batch(_WORDS, [np.append(ids.view(np.int64), np.zeros(len(totals), np.int64)),
+                             [*(b.langs[r] for r in b.row[at].tolist()), *totals], np.append(counts, [*totals.values()])])
+
+
+def _spell(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Spelling of the words in a filter, and of some others."""
+    for b in _blocks(batches):
+        at = np.flatnonzero(_has(wanted, b.ids))
+        ids, first = np.unique(b.ids[at], return_index=True)
+        at, text = at[first], b.data.tobytes().lower()
         words = [text[s:e] for s, e in zip(b.start[at].tolist(), b.end[at].tolist(), strict=True)]
-        yield batch(_WORDS, [ids.view(np.int64), [b.langs[r] for r in b.row[at].tolist()],
-                             pa.array(words, pa.binary()).cast(pa.string()), counts])
+        yield batch(_SPELLING, [ids.view(np.int64), pa.array(words, pa.binary()).cast(pa.string())])
 
 
 def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -89,32 +104,44 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def _pairs(b: Block, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Key of each word and its successor, and whether both are frequent and in one phrase."""
-    frequent = _has(words, b.ids)
-    linked = b.linked.copy()
-    linked[:-1] &= frequent[:-1] & frequent[1:]
-    return mix(b.ids * _U(0x9E3779B97F4A7C15) + np.append(b.ids[1:], _U(0))), linked
+def _ahead(values: np.ndarray, places: int = 1) -> np.ndarray:
+    """Each place's value from some places further on; 0 at the end."""
+    return np.append(values[places:], np.zeros(min(places, len(values)), values.dtype))
+
 
+def _runs(b: Block, filters: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one word, two, and so on: keys by first word, and which may be frequent.
 
-def _count_pairs(batches: Iterable[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
+    The last runs are one word longer than those of the last filter, so only their parts are known to be frequent.
+    """
+    keys, alive = b.ids, np.ones(len(b.ids), bool)
+    found = []
+    for size, bits in enumerate(filters, 1):
+        alive = alive & _has(bits, keys)
+        found.append((keys, alive))
+        # Keys of runs only serve filters; 40 bits of them keep the shuffle small.
+        keys = mix(keys * _U(0x9E3779B97F4A7C15) + _ahead(b.ids, size)) >> _U(24)
+        alive = alive & _ahead(alive) & b.linked
+    return [*found, (keys, alive)]
+
+
+def _count_runs(batches: Iterable[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for b in _blocks(batches):
-        keys, linked = _pairs(b, words)
-        pairs, counts = np.unique(keys[linked], return_counts=True)
-        yield batch(_PAIRS, [pairs.view(np.int64), counts])
+        keys, alive = _runs(b, filters)[-1]
+        runs, counts = np.unique(keys[alive], return_counts=True)
+        yield batch(_RUNS, [runs.view(np.int64), counts])
 
 
-def _count_suffixes(batches: Iterable[pa.RecordBatch], words: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Suffixes that begin with a frequent pair, cut before the first pair that isn't; 0 fills up the rest."""
+def _count_suffixes(batches: Iterable[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Suffixes that begin with a frequent pair, as far as each three words in a row are frequent; 0 fills up the rest."""
     for b in _blocks(batches):
-        keys, linked = _pairs(b, words)
-        linked &= _has(pairs, keys)
-        at = np.flatnonzero(linked)
-        linked, ids = np.append(linked, np.zeros(LONGEST, bool)), np.append(b.ids, np.zeros(LONGEST, _U))
-        going, columns, whole = np.ones(len(at), bool), [ids[at]], ids[at]
-        for k in range(1, LONGEST):
-            going = going & linked[at + k - 1]
-            columns.append(np.where(going, ids[at + k], _U(0)))
+        _, (_, pairs), (_, triples), _ = _runs(b, filters)
+        at = np.flatnonzero(pairs)
+        going, columns = np.ones(len(at), bool), [b.ids[at], _ahead(b.ids)[at]]
+        whole = mix(columns[0] * _U(0xD6E8FEB86659FD93) + columns[1])
+        for k in range(2, LONGEST):
+            going = going & _ahead(triples, k - 2)[at]
+            columns.append(np.where(going, _ahead(b.ids, k)[at], _U(0)))
             whole = mix(whole * _U(0xD6E8FEB86659FD93) + columns[-1])
         _, first, counts = np.unique(whole, return_index=True, return_counts=True)
         yield batch(_LEAVES, [*(c[first].view(np.int64) for c in columns), counts])
@@ -139,9 +166,11 @@ def _grouped(leaves: DataFrame, group_leaves: int) -> DataFrame:
     """``leaves`` with ``root``, the length of the prefix that decides their group, and ``tree``, the group."""
     out = leaves.withColumn("root", F.lit(2))
     for size in range(2, LONGEST - 1):
+        # A prefix is crowded with more than ``group_leaves`` leaves, so there are few of them.
         crowded = (out.where(F.col("root") == size).groupBy(*KEYS[:size]).count()
                    .where(F.col("count") > group_leaves).select(*KEYS[:size], F.lit(1).alias("extended")))
-        out = out.join(crowded, KEYS[:size], "left").withColumn("root", F.col("root") + F.coalesce("extended", F.lit(0))).drop("extended")
+        out = (out.join(F.broadcast(crowded), KEYS[:size], "left")
+               .withColumn("root", F.col("root") + F.coalesce("extended", F.lit(0))).drop("extended"))
     trees = 1 + 2 * leaves.count() // group_leaves
     prefix = F.slice(F.array(*KEYS), F.lit(1), F.col("root"))
     return out.withColumn("tree", F.pmod(F.xxhash64(prefix), F.lit(trees))).select(*KEYS, "n", "root", "tree")
@@ -175,30 +204,40 @@ def _read_subtrees(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa
 
 @dataclass
 class Counts:
-    """``words`` (id, lang, word, n) with all words, and ``phrases`` (words: array of ids, n) with the frequent ones of two words and more."""
+    """Frequent words (id, lang, n), frequent phrases of two words and more (words: array of ids, n), and each language's words (lang, n)."""
     words: DataFrame
     phrases: DataFrame
+    languages: DataFrame
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
 
 def phrase_counts(docs: DataFrame, least: int = 100, group_leaves: int = GROUP_LEAVES) -> Counts:
-    """Number of occurrences of every word, and of every phrase of up to five words that occurs ``least`` times.
+    """Number of occurrences of every word and phrase of up to five words that occurs ``least`` times.
 
     ``docs`` has ``text`` and ``lang``; each language (NULL: ``und``) counts on its own.  A-Z are lower-cased.  Texts are
     split at punctuation marks and line ends, which no phrase crosses, and then at blanks and tabs.  Overlapping
     occurrences all count.  NULL and empty texts have no words; repeated rows count each time.
     """
-    spark = ready(docs.sparkSession)
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = stored(_mapped(texts, _count_words, _WORDS).groupBy("id", "lang", "word").agg(F.sum("n").alias("n")), "words")
-    known = spark.sparkContext.broadcast(_filter_of(words.where(F.col("n") >= least).select("id")))
-    pairs = _mapped(texts, lambda batches: _count_pairs(batches, known.value), _PAIRS).groupBy("pair").agg(F.sum("n").alias("n"))
-    paired = spark.sparkContext.broadcast(_filter_of(pairs.where(F.col("n") >= least).select("pair")))
-    leaves = stored(_mapped(texts, lambda batches: _count_suffixes(batches, known.value, paired.value), _LEAVES)
+    spark, texts = ready(docs.sparkSession), _texts(docs)
+    frequent = F.col("n") >= least
+    counted = stored(_mapped(texts, _count_words, _WORDS).groupBy("id", "lang").agg(F.sum("n").alias("n"))
+                     .where(frequent | (F.col("id") == 0)), "words")
+    words = counted.where(frequent & (F.col("id") != 0))
+    filters = [_filter_of(words.select("id"))]
+    for _ in ("pairs", "triples"):
+        known = spark.sparkContext.broadcast(filters)
+        runs = _mapped(texts, lambda batches, known=known: _count_runs(batches, known.value), _RUNS)
+        filters = [*filters, _filter_of(runs.groupBy("run").agg(F.sum("n").alias("n")).where(frequent).select("run"))]
+    known = spark.sparkContext.broadcast(filters)
+    leaves = stored(_mapped(texts, lambda batches: _count_suffixes(batches, known.value), _LEAVES)
                     .groupBy(*KEYS).agg(F.sum("n").alias("n")), "leaves")
     trees = _grouped(leaves, group_leaves).repartition("tree").sortWithinPartitions(*KEYS)
     nodes = _mapped(trees, lambda batches: _read_subtrees(batches, least), _LEAVES).groupBy(*KEYS).agg(F.sum("n").alias("n"))
-    phrases = nodes.where(F.col("n") >= least).select(F.filter(F.array(*KEYS), lambda x: x != 0).alias("words"), "n")
-    return Counts(words, stored(phrases, "phrases"))
+    phrases = nodes.where(frequent).select(F.filter(F.array(*KEYS), lambda x: x != 0).alias("words"), "n")
+    return Counts(words, stored(phrases, "phrases"), counted.where("id = 0").select("lang", "n"))
 
 
 def _whole(*factors: Column) -> Column:
@@ -217,12 +256,11 @@ def collocations(docs: DataFrame, least: int = 100, longest_list: int = 2000) ->
     """
     counts = phrase_counts(docs, least)
     phrases, size = counts.phrases, F.size("words")
-    known = phrases.unionByName(counts.words.where(F.col("n") >= least).select(F.array("id").alias("words"), "n"))
+    known = phrases.unionByName(counts.words.select(F.array("id").alias("words"), "n"))
     inner = phrases.where(size > 2).select(
         F.explode(F.array(F.slice("words", F.lit(1), size - 1), F.slice("words", F.lit(2), size - 1))).alias("words"), "n").distinct()
     open_ = phrases.join(inner, ["words", "n"], "left_anti")
-    languages = counts.words.groupBy("lang").agg(F.sum("n").alias("n"))
-    first = counts.words.where(F.col("n") >= least).select(F.col("id").alias("first"), "lang").join(languages, "lang")
+    first = counts.words.select(F.col("id").alias("first"), "lang").join(counts.languages, "lang")
     cuts = (open_.select("words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
             .withColumns({"left": F.slice("words", F.lit(1), F.col("cut")), "right": F.slice("words", F.col("cut") + 1, size - F.col("cut"))})
             .join(known.select(F.col("words").alias("left"), F.col("n").alias("l")), "left")
@@ -235,7 +273,10 @@ def collocations(docs: DataFrame, least: int = 100, longest_list: int = 2000) ->
     # Spelling decides only between equals, so the words are looked up after all weaker phrases are gone.
     strength = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
     listed = stored(scored.withColumn("place", F.rank().over(strength)).where(F.col("place") <= longest_list).drop("place"), "collocations")
-    spelled = (listed.select("words", F.posexplode("words").alias("place", "id")).join(counts.words.select("id", "word"), "id")
+    parts = listed.select("words", F.posexplode("words").alias("place", "id"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(parts.select("id")))
+    spelling = _mapped(_texts(docs), lambda batches: _spell(batches, wanted.value), _SPELLING).dropDuplicates(["id"])
+    spelled = (parts.join(spelling, "id")
                .groupBy("words").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("parts")))
     named = listed.join(spelled, "words").withColumn("phrase", F.array_join(F.col("parts.word"), " "))
     order = strength.orderBy(F.desc("score"), F.desc("a"), "phrase")
