@@ -32,6 +32,7 @@ BLANKS = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase runs across them
 FILTER_BITS = 1 << 26  # 8 MB, whatever the corpus holds; a filter that fills up only lets more suffixes through
 GROUP_LEAVES = 1 << 20
+TASK_LEAVES = 1 << 19
 BLOCK_BYTES = 1 << 20
 KEYS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
@@ -132,19 +133,38 @@ def _count_runs(batches: Iterable[pa.RecordBatch], filters: list[np.ndarray]) ->
         yield batch(_RUNS, [runs.view(np.int64), counts])
 
 
+def _added_up(parts: list[np.ndarray]) -> np.ndarray:
+    """Rows of (hash of the leaf, its words, count), one for each leaf."""
+    rows = np.concatenate(parts, axis=1)
+    order = np.argsort(rows[0], kind="stable")
+    _, first = np.unique(rows[0][order], return_index=True)
+    return np.concatenate([rows[:-1, order[first]], np.add.reduceat(rows[-1:, order], first, axis=1)])
+
+
 def _count_suffixes(batches: Iterable[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Suffixes that begin with a frequent pair, as far as each three words in a row are frequent; 0 fills up the rest."""
+    """Suffixes that begin with a frequent pair, as far as each three words in a row are frequent; 0 fills up the rest.
+
+    A task adds them up across its texts, and passes them on whenever there are more than ``TASK_LEAVES``.
+    """
+    held: list[np.ndarray] = []
     for b in _blocks(batches):
         _, (_, pairs), (_, triples), _ = _runs(b, filters)
         at = np.flatnonzero(pairs)
+        if not len(at):
+            continue
         going, columns = np.ones(len(at), bool), [b.ids[at], _ahead(b.ids)[at]]
         whole = mix(columns[0] * _U(0xD6E8FEB86659FD93) + columns[1])
         for k in range(2, LONGEST):
             going = going & _ahead(triples, k - 2)[at]
             columns.append(np.where(going, _ahead(b.ids, k)[at], _U(0)))
             whole = mix(whole * _U(0xD6E8FEB86659FD93) + columns[-1])
-        _, first, counts = np.unique(whole, return_index=True, return_counts=True)
-        yield batch(_LEAVES, [*(c[first].view(np.int64) for c in columns), counts])
+        held.append(_added_up([np.stack([whole, *columns, np.ones(len(at), _U)])]))
+        if sum(part.shape[1] for part in held) > TASK_LEAVES:
+            held = [_added_up(held)]
+            if held[0].shape[1] > TASK_LEAVES // 2:
+                yield batch(_LEAVES, held.pop()[1:].view(np.int64))
+    if held:
+        yield batch(_LEAVES, _added_up(held)[1:].view(np.int64))
 
 
 def _filter_of(keys: DataFrame) -> np.ndarray:
