@@ -17,10 +17,10 @@ from tarmac.operators.scans import running_aggregate
 from tarmac.plans import silver
 from tarmac.sources.feeds import FLIGHT_COLUMNS, FLIGHT_TIME_COLUMNS, USAGE_TIME_COLUMNS
 
-# Approximation settings: rank error 1/10000 for percentiles, 1% relative
-# standard deviation for distinct counts.
+# Approximation settings: rank error 1/10000 for percentiles; sketches of 2^14 slots for distinct counts, with a
+# relative standard deviation below 1%.  Small groups are kept as lists of hashes, which count them exactly.
 PERCENTILE_ACCURACY = 10000
-DISTINCT_RSD = 0.01
+DISTINCT_SLOTS_LOG2 = 14
 # Width of the time chunks that split a device's sessions across tasks.
 ISLAND_CHUNK_SECONDS = 86400
 
@@ -148,7 +148,7 @@ def distinct_devices_per_airport_day_approx(usage: DataFrame) -> DataFrame:
     u = u.withColumns({"airport": airport, "use_date": F.to_date("event_start_time")})
     return u.groupBy("airport", "type_of_event", "use_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("device_id", DISTINCT_RSD).cast("double").alias("approx_devices"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("device_id", DISTINCT_SLOTS_LOG2)).cast("double").alias("approx_devices"))
 
 
 def device_usage_islands(usage: DataFrame, chunk_seconds: int = ISLAND_CHUNK_SECONDS) -> DataFrame:

@@ -170,7 +170,10 @@ def usage_outside_block(flights: DataFrame, usage: DataFrame) -> DataFrame:
     u = shift_timezone(usage.select(*cols), USAGE_TIME_COLUMNS).distinct()
     f = _on_block_flights(flights).where(F.col("airline_id").isNotNull()).select(
         "airline_id", "gate_id", "on_block_time", "off_block_time")
-    covered = interval_point_join(f, u, USAGE_KEYS, "on_block_time", "off_block_time", "event_start_time")
+    # The depth comes from the table as it is, so that nothing above is evaluated twice.
+    block = ["on_block_time", "off_block_time"]
+    depth = cover_depth(shift_timezone(flights.select(*block), block), *block)
+    covered = interval_point_join(f, u, USAGE_KEYS, *block, "event_start_time", max_level=depth)
     waiting = flights.where("off_block_time is null and take_off_time is null").select(*USAGE_KEYS, "on_block_time")
     waiting = shift_timezone(waiting, ["on_block_time"]).groupBy(*USAGE_KEYS).agg(F.min("on_block_time").alias("since"))
     outside = u.subtract(covered.select(*cols)).join(waiting, USAGE_KEYS, "left").where(

@@ -151,7 +151,7 @@ class GoldRefresher:
     def read_gold(self) -> DataFrame:
         if not self._fs().exists(self.gold):
             return self.spark.createDataFrame([], gold_schema(self.spark))
-        return self.spark.read.parquet(self.gold).select(*gold.GOLD_COLUMNS)
+        return self.spark.read.parquet(self.gold).drop("gold_bucket")
 
 
 def gold_schema(spark: SparkSession):
