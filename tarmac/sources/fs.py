@@ -16,6 +16,10 @@ class FileSystem:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path as a URI with the scheme and host of its file system."""
+        return str(self._fs.makeQualified(self._Path(path)).toString())
+
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
