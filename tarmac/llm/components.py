@@ -2,7 +2,8 @@
 
 Every step re-hangs each node's links on its smallest neighbour, first the larger neighbours and then
 the smaller ones, until each component is a star around its smallest id.  No neighbour list is ever
-gathered, so a node may have any number of links; each step is stored in the shared folder.
+gathered, so a node may have any number of links; each step is stored in the shared folder.  The minima are
+stored before the links are joined with them, which lets adaptive execution split the links of a hot node.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tarmac.llm.tables import stored
 
 
 def _smallest(links: DataFrame) -> DataFrame:
-    return links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return stored(links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "minima")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ least 75 %.  The join is exact:
 * **No pairs within a group.**  Equal sets count as one.  In each prefix shingle's bucket all members are
   first compared with the member that has the fewest rarer shingles.  Only what that leaves in different
   components is then compared pair by pair, so a group of n near copies costs about n comparisons and
-  still no link between components is missed.  Buckets of very common shingles are salted.
+  still no link between components is missed.  Of two linked sets the smaller one has their first common
+  shingle in its first seventh, so texts of one template that stay below the threshold, which have their own
+  words there, make no pairs.  Buckets of very common shingles are salted.
 
 The result is the groups, not the links: most links within a group are never looked at, so neither they nor a
 document's number of links are known.  NULL, empty and wordless texts have no shingles and are linked with nothing.
@@ -200,6 +202,25 @@ def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFra
     return _both(close, docs).select("u", "v", "text_u", "text_v").mapInArrow(_verify, "u long, v long")
 
 
+def _apart(placed: DataFrame) -> DataFrame:
+    """Distinct pairs (u, v) of bucket members ``(token, d, n, pos, g)`` in different components g that can be linked.
+
+    Members of a bucket's largest component never meet each other.
+    """
+    largest = (placed.groupBy("token", "g").agg(F.count("*").alias("size")).groupBy("token")
+               .agg(F.max(F.struct("size", "g"))["g"].alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
+    live = placed.join(largest, "token")
+    # Sizes meet by their number of binary digits: a set of n shingles links with none above 4 n / 3.
+    small = (live.where("7 * pos <= n")
+             .withColumn("digits", F.explode(F.expr("sequence(length(bin(n)), length(bin(7L * (n - pos) div 3 - n)))")))
+             .withColumn("in_main", F.explode(F.expr("if(g = main, array(false), array(false, true))"))).drop("main"))
+    large = live.select("token", F.expr("length(bin(n))").alias("digits"), F.expr("g = main").alias("in_main"),
+                        *[F.col(c).alias(f"{c}2") for c in ("d", "n", "pos", "g")])
+    return (small.join(large, ["token", "digits", "in_main"])
+            .where(F.expr("g <> g2 and (n < n2 or n = n2 and d < d2)") & _can_link("n", "pos", "n2", "pos2"))
+            .select(F.least("d", "d2").alias("u"), F.greatest("d", "d2").alias("v")).distinct())
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every row.
 
@@ -228,16 +249,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = stored(_linked(tested, signatures, corpus), "jaccard-links")
     groups = connected_components(links)
 
-    # What is still apart: members outside their bucket's largest component against all its others.
     placed = stored(members.join(groups.withColumnRenamed("id", "d"), "d", "left")
                     .select("token", "d", "n", "pos", F.coalesce("component", "d").alias("g")), "jaccard-placed")
-    largest = (placed.groupBy("token", "g").agg(F.count("*").alias("size")).groupBy("token")
-               .agg(F.max(F.struct("size", "g"))["g"].alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
-    live = placed.join(largest, "token")
-    outside = live.where("g <> main").select("token", *[F.col(c).alias(f"{c}2") for c in ("d", "n", "pos", "g")])
-    rest = (live.join(outside, "token").where(F.expr("g <> g2 and (g = main or d < d2)") & _can_link("n", "pos", "n2", "pos2"))
-            .select(F.least("d", "d2").alias("u"), F.greatest("d", "d2").alias("v")).distinct())
-    rest = stored(rest.join(tested, ["u", "v"], "left_anti"), "jaccard-pairs")
+    rest = stored(_apart(placed).join(tested, ["u", "v"], "left_anti"), "jaccard-pairs")
     groups = connected_components(links.union(_linked(rest, signatures, corpus)))
 
     return (signatures.select("doc_id", "h1", "h2", F.col("n").cast("long").alias("n_shingles"))
