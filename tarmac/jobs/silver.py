@@ -245,3 +245,32 @@ def silver_flights_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SILVER_FLIGHTS_INCREMENTAL_SQL = silver_flights_sql(f"({BRONZE_FLIGHT_INCREMENTAL_LOAD_SQL})")
+
+
+def silver_routes_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the silver route table, then overwrite it with take-off times that just missed their flight set right."""
+    wh = Warehouse.fresh(spark, "silver-routes-repair")
+    storage.overwrite_table(spark, silver.silver_routes(load(spark, folder, ROUTES), RUN_DATE), wh.silver_routes, keep_columns=True)
+    flights = shift_timezone(load(spark, folder, FLIGHTS).select(*silver.ROUTE_KEYS), ["take_off_time"])
+    repaired = silver.repair_routes(flights, storage.read_table(spark, wh.silver_routes))
+    storage.overwrite_table(spark, repaired, wh.silver_routes, keep_columns=True)
+    return storage.read_table(spark, wh.silver_routes).select(
+        *silver.ROUTE_KEYS, silver.ENTERED, "source", "destination", "type_of_flight", bronze.LOAD_DATE)
+
+
+SILVER_ROUTES_REPAIR_SQL = """
+WITH f AS (SELECT DISTINCT airline_id, take_off_time AS t FROM flight_schedule_data WHERE airline_id IS NOT NULL AND take_off_time IS NOT NULL),
+r AS (SELECT DISTINCT airline_id, take_off_time AS t FROM location_reference_data WHERE airline_id IS NOT NULL AND take_off_time IS NOT NULL),
+stray AS (SELECT * FROM r ANTI JOIN f USING (airline_id, t)), unrouted AS (SELECT * FROM f ANTI JOIN r USING (airline_id, t)),
+pairs AS (
+  SELECT s.airline_id, s.t AS entered, u.t AS flown FROM stray s JOIN unrouted u
+  ON u.airline_id = s.airline_id AND u.t BETWEEN s.t - INTERVAL 60 SECOND AND s.t + INTERVAL 60 SECOND
+), fixes AS (
+  SELECT airline_id, entered, flown FROM pairs
+  QUALIFY count(*) OVER (PARTITION BY airline_id, entered) = 1 AND count(*) OVER (PARTITION BY airline_id, flown) = 1
+)
+SELECT l.airline_id, timezone('Asia/Kolkata', timezone('UTC', coalesce(flown, take_off_time) - INTERVAL 1 HOUR)) AS take_off_time,
+       timezone('Asia/Kolkata', timezone('UTC', take_off_time - INTERVAL 1 HOUR)) AS entered_take_off_time,
+       source, destination, type_of_flight, DATE '2026-06-01' AS DataLoadDate
+FROM location_reference_data l LEFT JOIN fixes x ON x.airline_id = l.airline_id AND x.entered = l.take_off_time
+"""

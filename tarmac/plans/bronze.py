@@ -10,7 +10,8 @@ Six loads run each day, independently of each other:
   to the bucket named after the day before the run);
 * routes -- a full refresh that replaces rows and schema.
 
-The flight load is idempotent: it starts from the latest departure date stored,
+A monthly bucket whose loads were lost or cut short is restored from the daily
+snapshots.  The flight load is idempotent: it starts from the latest departure date stored,
 and a write that stopped half-way shows none of its rows.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tarmac.functions.temporal import day_label
+from tarmac.functions.temporal import day_label, month_label
 from tarmac.sources import storage
 from tarmac.sources.feeds import USAGE_EVENT_COLUMNS
 
@@ -167,6 +168,35 @@ def monthly_accumulate(spark: SparkSession, source: DataFrame, target: str, run_
     return month
 
 
+def _load_prints(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """For each load date the number of rows and a sum over hashes of all their values, equal for equal loads in any order."""
+    # Hashes skip NULLs, so where the NULLs stand is hashed too.
+    value = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
+    return rows.groupBy(LOAD_DATE).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(value).alias("print"))
+
+
+def restore_months(spark: SparkSession, snapshots: str, target: str) -> list[dt.date]:
+    """Bring the loads of the monthly buckets back to what the stored daily snapshots hold; returns the load dates restored.
+
+    A load belongs to the bucket of the day before it and is replaced as a whole or not at all, so a stopped restore is
+    simply started again.  Loads that equal their snapshot and loads without one are left as they are.
+    """
+    backup, monthly = storage.read_table(spark, snapshots), storage.read_table(spark, target)
+    columns = [c for c in backup.columns if c not in ("snapshot_date", LOAD_DATE)]
+    stored = monthly.where(F.col("load_month") == month_label(LOAD_DATE))
+    # Columns that the buckets lack so far read as NULL there.
+    stored = stored.select(LOAD_DATE, *[F.col(c) if c in stored.columns else F.lit(None).cast(t).alias(c)
+                                        for c, t in backup.dtypes if c in columns])
+    damaged = _load_prints(backup, columns).join(_load_prints(stored, columns), [LOAD_DATE, "n_rows", "print"], "left_anti")
+    days = sorted(r[0] for r in damaged.select(LOAD_DATE).collect())  # one row for each day of loading at most
+    for day in days:
+        label, month = period_labels(day)
+        rows = storage.read_table(spark, snapshots, where={"snapshot_date": label}).drop("snapshot_date")
+        storage.replace_partition(spark, rows.withColumn("load_month", F.lit(month)), target,
+                                  {"load_month": month, LOAD_DATE: day}, ["load_month", LOAD_DATE])
+    return days
+
+
 def month_scan(spark: SparkSession, target: str, month: str) -> DataFrame:
     """One monthly bucket without ``load_month``; pruned to that partition at the scan."""
     return month_rows(storage.read_table(spark, target), month)

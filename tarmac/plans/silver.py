@@ -18,6 +18,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tarmac.functions.measures import (
     flight_delays,
@@ -26,6 +28,7 @@ from tarmac.functions.measures import (
     turnaround_flag,
 )
 from tarmac.functions.temporal import SOURCE_ZONE, TARGET_ZONE, minutes_between, shift_all_timestamps, shift_timezone
+from tarmac.operators.joins import band_join
 from tarmac.plans.bronze import LOAD_DATE, counted_rows, stamp_load_date, tag_source
 from tarmac.sources import storage
 from tarmac.sources.feeds import FLIGHT_COLUMNS, FLIGHT_TIME_COLUMNS, USAGE_TIME_COLUMNS
@@ -38,6 +41,8 @@ FLIGHT_SILVER_COLUMNS = [
     *FLIGHT_COLUMNS, LOAD_DATE, "turnaround_time", "delay_in_arrival", "delay_in_departure", "turnaround_flag",
 ]
 ROUTE_SILVER_COLUMNS = ["airline_id", "take_off_time", "source", "destination", "type_of_flight", LOAD_DATE]
+ROUTE_KEYS = ["airline_id", "take_off_time"]
+ENTERED = "entered_take_off_time"
 
 
 class FeedSchemaMismatch(ValueError):
@@ -147,3 +152,29 @@ def silver_routes(routes: DataFrame, run_date: dt.date | None = None, src: str =
         routes = stamp_load_date(routes, run_date)
     df = shift_all_timestamps(routes, src, dst, also=["take_off_time"])
     return _ordered(df, ROUTE_SILVER_COLUMNS)
+
+
+def route_corrections(flights: DataFrame, routes: DataFrame, max_seconds: int = 60) -> DataFrame:
+    """``(airline_id, take_off_time, flight_take_off)``: route take-offs that just miss the one flight they can belong to.
+
+    Only routes that fit no flight and flights that have no route are paired, at most ``max_seconds`` apart.  A pair counts
+    where each side is the other's only candidate; anything less certain is left alone.
+    """
+    flight_keys, route_keys = (df.select(*ROUTE_KEYS).dropna().distinct() for df in (flights, routes))
+    stray = route_keys.join(flight_keys, ROUTE_KEYS, "left_anti")
+    unrouted = flight_keys.join(route_keys, ROUTE_KEYS, "left_anti").withColumnRenamed("take_off_time", "flight_take_off")
+    pairs = band_join(stray, unrouted, ["airline_id"], "take_off_time", "flight_take_off", max_seconds)
+    for n, key in (("__flights", "take_off_time"), ("__routes", "flight_take_off")):
+        pairs = pairs.withColumn(n, F.count(F.lit(1)).over(Window.partitionBy("airline_id", key)))
+    return pairs.where("__flights = 1 and __routes = 1").select(*ROUTE_KEYS, "flight_take_off")
+
+
+def repair_routes(flights: DataFrame, routes: DataFrame, max_seconds: int = 60) -> DataFrame:
+    """All route rows, with the take-off times of :func:`route_corrections` set right and ``entered_take_off_time`` as delivered.
+
+    Both tables must show their times in the same zone.  Repaired routes may be repaired again, which changes nothing.
+    """
+    if ENTERED not in routes.columns:
+        routes = routes.withColumn(ENTERED, F.col("take_off_time"))
+    corrected = routes.join(route_corrections(flights, routes, max_seconds), ROUTE_KEYS, "left")
+    return corrected.withColumn("take_off_time", F.coalesce("flight_take_off", "take_off_time")).select(*routes.columns)
