@@ -9,10 +9,13 @@ way, so tasks infer them on their own pages first and no host's pages are gather
 
 Template is told by elements and class names: menus, headers, footers, sidebars, notices, adverts, forms and
 comments.  Names of a page's layout, such as ``has-sidebar``, don't count, nor does any name of an article element
-or, where no article stands outside such elements, of those around it.  The main text is what else the page's article and main elements hold, all of it.  Only a page without
-text in such elements needs the host's wrapper: blocks with the same text on every page of the host are template
-there, unless they make up half of the page or more; then the pages are copies of one text, which is kept whole.
-Pages without text, NULL and empty ones give the empty text.
+or, where no article stands outside such elements, of those around it.  The host's wrapper tells the rest: a text
+that every page of the host has at the same place is template, and a slot, where texts differ, is content.
+
+A page's main text is all that its article and main elements hold, which stays whole even where pages share it.  If the
+slots outside them hold more, these elements are mere teasers or notes, and the text of the slots belongs to it, too.
+A page without text in such elements consists of its slots; but if shared texts make up half of it or more, the pages
+are copies of one text, which is kept whole.  Pages without text, NULL and empty ones give the empty text.
 """
 
 from __future__ import annotations
@@ -144,7 +147,11 @@ def fold(page: list[tuple[str, str]]) -> list[tuple[str, bool, list[str]]]:
 
 
 def align(one: list[Part], two: list[Part]) -> list[Part]:
-    """The wrapper of all pages that either wrapper describes."""
+    """The wrapper of all pages that either wrapper describes.
+
+    What only some pages have between two parts that all have becomes optional, each kind of block once.  So a wrapper
+    grows with the kinds of blocks of its host and not with the number of pages.
+    """
     out: list[Part] = []
     for kind, a, b, c, d in SequenceMatcher(None, [p.key for p in one], [p.key for p in two], False).get_opcodes():
         if kind == "equal":
@@ -152,7 +159,20 @@ def align(one: list[Part], two: list[Part]) -> list[Part]:
                     for x, y in zip(one[a:b], two[c:d], strict=True)]
         else:
             out += [Part(x.key, x.repeated, True, set()) for x in one[a:b] + two[c:d]]
-    return out
+    merged: list[Part] = []
+    for optional, run in groupby(out, lambda p: p.optional):
+        if optional:
+            kinds: dict[str, Part] = {}
+            for p in run:
+                kinds[p.key] = Part(p.key, p.repeated or p.key in kinds, True, set())
+            run = kinds.values()
+        merged += run
+    return merged
+
+
+def skeleton(wrapper: list[Part]) -> list[Part]:
+    """The parts that every page has; all else is a slot."""
+    return [p for p in wrapper if not p.optional]
 
 
 def wrapper_of(page: str) -> list[Part]:
@@ -200,12 +220,18 @@ def _shared(found: list[tuple[str, str]], wrapper: list[Part]) -> list[bool]:
 
 
 def main_text(page: str, wrapper: list[Part]) -> str:
-    """Text of the page's article and main elements, or of all its blocks that are no template if these have none."""
+    """The page's main text as its elements and the host's wrapper, or the skeleton of it, tell."""
     found = blocks(page)
     inner = [_ARTICLE.search(key) for key, _ in found]
-    if article := [text for (key, text), within in zip(found, inner, strict=True) if within and "!" not in key]:
-        return " ".join(article)
+    article = [bool(within) and "!" not in key for (key, _), within in zip(found, inner, strict=True)]
+    outside = [not within and "!" not in key for (key, _), within in zip(found, inner, strict=True)]
+    if any(article) and not any(outside):
+        return " ".join(text for (_, text), kept in zip(found, article, strict=True) if kept)
     shared = _shared(found, wrapper) if any(p.fixed for p in wrapper) else [False] * len(found)
+    if any(article):
+        slots = [o and not same for o, same in zip(outside, shared, strict=True)]
+        chars = [sum(len(text) for (_, text), k in zip(found, kept, strict=True) if k) for kept in (article, slots)]
+        return " ".join(text for (_, text), a, s in zip(found, article, slots, strict=True) if a or s and chars[1] > chars[0])
     # Here every article lies in an element that looks like template, so that one says nothing about it.
     kept = [(text, same and not within) for (key, text), within, same in zip(found, inner, shared, strict=True) if "!" not in (within[0] if within else key)]
     own = sum(len(text) for text, same in kept if not same)
@@ -213,6 +239,17 @@ def main_text(page: str, wrapper: list[Part]) -> str:
     return " ".join(text for text, same in kept if not (same and template))
 
 
+def _skeletons(wrappers: DataFrame) -> DataFrame:
+    """(host, packed skeleton); pages carry no more of their host's wrapper than what tells template from slots."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([_packed(skeleton(_unpacked(w))) for w in b.column(1).to_pylist()], pa.string())],
+                                             names=["host", "wrapper"])
+
+    return wrappers.select("host", "wrapper").mapInArrow(run, "host string, wrapper string")
+
+
 def extract(pages: DataFrame, wrappers: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``(page_id, url, text)`` of every row."""
     ready(pages.sparkSession)
@@ -231,5 +268,5 @@ def extract(pages: DataFrame, wrappers: DataFrame, page_id: str = "page_id", url
             yield batch(schema, [b.column(0), b.column(1), texts])
 
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), url_host(url).alias("host"))
-    return (rows.join(stored(wrappers, "wrappers"), "host", "left").select("page_id", "url", "html", "wrapper")
+    return (rows.join(_skeletons(stored(wrappers, "wrappers")), "host", "left").select("page_id", "url", "html", "wrapper")
             .mapInArrow(run, "page_id long, url string, text string"))

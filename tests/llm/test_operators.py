@@ -252,6 +252,31 @@ def main_texts(spark, pages):
     return [r.text for r in wrappers.extract(table, wrappers.infer_wrappers(table)).orderBy("page_id").collect()]
 
 
+def test_the_wrapper_finds_text_outside_teasers(spark):
+    def page(k):
+        story = "".join(f"<p>Story {k} goes on in part {j}.</p>" for j in range(k % 3 + 3))
+        return f"<div>Our daily paper, made with care for its readers</div><article><p>Teaser {k}</p></article><div><h1>Title {k}</h1>{story}</div><div>All rights reserved</div>"
+
+    texts = main_texts(spark, [(f"http://paper.example/{k}", page(k)) for k in range(12)])
+    assert texts == [" ".join([f"Teaser {k}", f"Title {k}", *(f"Story {k} goes on in part {j}." for j in range(k % 3 + 3))]) for k in range(12)]
+    # A page alone shows no slots, so its article element decides.
+    assert main_texts(spark, [("http://alone.example/", page(1))]) == ["Teaser 1"]
+
+
+def test_wrappers_stay_small():
+    rng = random.Random(5)
+    kinds = ["<p>{}</p>", "<div>{}</div>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<section>{}</section>", "<table><tr><td>{}</td></tr></table>", "<pre>{}</pre>"]
+    pages = ["<h1>Site</h1>" + "".join(rng.choice(kinds).format(f"{k} {j}") for j in range(rng.randrange(5, 60))) for k in range(300)]
+    wrapper = wrappers.wrapper_of(pages[0])
+    for page in pages[1:]:
+        wrapper = wrappers.align(wrapper, wrappers.wrapper_of(page))
+    single = {p.key for page in pages for p in wrappers.wrapper_of(page)}
+    assert len(wrapper) <= (len(wrappers.skeleton(wrapper)) + 1) * (len(single) + 1) and len(wrappers.skeleton(wrapper)) < 20
+    for page in pages[::50]:
+        kept = wrappers.main_text(page, wrapper)
+        assert kept == wrappers.main_text(page, wrappers.skeleton(wrapper)) == " ".join(t for _, t in wrappers.blocks(page)[1:])
+
+
 def test_plain_pages_beside_pages_with_an_article(spark):
     pages = [(url, html) for url in ("http://mixed.example/", None) for html in (
         "<nav>menu</nav><article><p>In an article</p></article><div>beside it</div>", "<nav>menu</nav><div><p>In plain</p><p>elements</p></div>")]
