@@ -341,3 +341,25 @@ def test_archive_keeps_rows_without_an_id_and_repeated_ones(spark, workdir):
     found = [(r.page_id, r.url, r.payload_digest, r.refers_to) for r in warc.read_archive(spark, f"{workdir}/warc").collect()]
     expected = [(k, u, hashlib.sha1(b.encode()).hexdigest(), 2 if k == 1 and b == same else None) for k, u, b in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_archive_chunks_carry_running_digests(spark, workdir):
+    rng = random.Random(3)
+    payload = "".join(rng.choice("abc \u00e9\n") for _ in range(3 * warc.CHUNK_BYTES)) + "WARC/1.1\r\n tail"
+    pages = spark.createDataFrame([(1, "u", payload), (2, "u", payload), (3, "u", None)], "page_id long, url string, html string")
+    found, data = {}, payload.encode()
+    for r in warc.chunk_table(pages).orderBy("record", "number").collect():
+        so_far = found.get(r.page_id, b"") + r.bytes
+        assert len(r.bytes) <= warc.CHUNK_BYTES and (r.length, r.digest) == (len(so_far), hashlib.sha1(so_far).hexdigest())
+        found[r.page_id] = so_far
+    assert found == {1: data, 2: data, 3: b""}
+
+    warc.write_archive(pages, f"{workdir}/warc", "2026-06-01T00:00:00Z")
+    read = {r.page_id: (r.payload_bytes, r.payload_digest, r.refers_to) for r in warc.read_archive(spark, f"{workdir}/warc").collect()}
+    whole = (len(data), hashlib.sha1(data).hexdigest())
+    assert read == {1: (*whole, 2), 2: (*whole, None), 3: (0, hashlib.sha1(b"").hexdigest(), None)}
+    # Without one of its segments a record is refused.
+    text = spark.read.option("lineSep", "WARC/1.1\r\n").text(f"{workdir}/warc").where("value <> '' and value not like '%Segment-Number: 2%'")
+    text.select(F.concat(F.lit("WARC/1.1\r\n"), "value").alias("value")).write.option("lineSep", "\r\n").text(f"{workdir}/short")
+    with pytest.raises(Exception, match="lacks a segment"):
+        warc.read_archive(spark, f"{workdir}/short").collect()
