@@ -198,9 +198,12 @@ def test_leaks_equal_brute_force(spark):
                             hit |= set(range(i, i + n))
                             found.add(str(k))
             assert (r.n_words, r.n_hit, r["items"]) == (len(w), len(hit), sorted(found))
-    leak = items[2]
-    cut = decontaminate.without_leaks(docs(spark, [f"{' '.join(words(20, 1))} {leak} end.", f"x {leak}", "clean", None]), blocks)
-    assert {r.doc_id: r.text for r in cut.collect()} == {0: f"{' '.join(words(20, 1))}  end.", 2: "clean", 3: None}
+        leak = items[2]
+        cut = decontaminate.without_leaks(docs(spark, [f"{' '.join(words(20, 1))} {leak} end.", f"x {leak}", "clean", None]), blocks)
+        assert {r.doc_id: r.text for r in cut.collect()} == {0: f"{' '.join(words(20, 1))}  end.", 2: "clean", 3: None}
+    assert blocks.count() > 1
+    nothing = decontaminate.contamination(docs(spark, texts), decontaminate.automata(table.where("text = ''")))
+    assert {r.n_hit for r in nothing.collect()} == {0} and nothing.count() == len(texts)
 
 
 def test_bpe_equals_the_library_and_returns_the_text(spark):
