@@ -118,6 +118,7 @@ def write_archive(pages: DataFrame, path: str, date: str, page_id: str = "page_i
     common = stored(last.where(f"payload_bytes >= {REVISIT_BYTES}").groupBy(*key)
                     .agg(F.max(F.struct("page_id", "record")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "warc-payloads")
     revisits = last.join(common, key).where("kept.page_id <> page_id").select("record", F.col("kept.page_id").alias("refers_to"), F.col("kept.record").alias("response"))
+    revisits = stored(revisits, "warc-revisits")  # where they are few, Spark then moves them and not the chunks
     # Of a revisit only the last chunk's row stays, which has the digest of the whole payload, and none of its bytes.
     rows = cut.join(revisits, "record", "left").where("refers_to is null or length = payload_bytes")
     rows = rows.withColumn("bytes", F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(F.lit(b"")))
