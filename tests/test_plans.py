@@ -41,3 +41,12 @@ def test_gold_has_no_wide_aggregate_after_the_fan_out(spark):
     optimized = g._jdf.queryExecution().optimizedPlan().toString()
     top = optimized.split("\n")[0:3]
     assert not any("Aggregate" in line for line in top)
+
+
+def test_changes_of_gold_are_shuffled_once_by_flight(spark):
+    g = gold.gold_analysis(*silver_inputs(spark, data_dir("sf0.001")))
+    path = Warehouse.fresh(spark, "changes-plan").gold
+    storage.overwrite_table(spark, g, path, keep_columns=True)
+    stored = storage.read_table(spark, path)
+    p = plan(gold.changes(stored.where("flight_id % 3 = 0"), stored))
+    assert p.count("Exchange ") == p.count("Exchange hashpartitioning(flight_id#") == 1
