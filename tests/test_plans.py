@@ -7,6 +7,7 @@ from tarmac.jobs.gold import silver_inputs
 from tarmac.plans import bronze, gold
 from tarmac.sources import storage
 from tests.conftest import data_dir
+from tests.test_gold import boundary_inputs
 
 
 def plan(df) -> str:
@@ -43,10 +44,21 @@ def test_gold_has_no_wide_aggregate_after_the_fan_out(spark):
     assert not any("Aggregate" in line for line in top)
 
 
-def test_changes_of_gold_are_shuffled_once_by_flight(spark):
-    g = gold.gold_analysis(*silver_inputs(spark, data_dir("sf0.001")))
-    path = Warehouse.fresh(spark, "changes-plan").gold
-    storage.overwrite_table(spark, g, path, keep_columns=True)
-    stored = storage.read_table(spark, path)
-    p = plan(gold.changes(stored.where("flight_id % 3 = 0"), stored))
+def stored_inputs(spark, folder):
+    """Silver flights, usage and routes of a few rows, read from files."""
+    out = []
+    for name, df in zip("fur", boundary_inputs(spark), strict=True):
+        df.write.parquet(f"{folder}/{name}")
+        out.append(spark.read.parquet(f"{folder}/{name}"))
+    return out
+
+
+def test_gold_reads_whole_flights_once(spark, workdir):
+    assert plan(gold.gold_analysis(*stored_inputs(spark, workdir))).count("FileScan parquet [flight_id") == 1
+
+
+def test_changes_of_gold_are_shuffled_once_by_flight(spark, workdir):
+    storage.overwrite_table(spark, gold.gold_analysis(*boundary_inputs(spark)), workdir, keep_columns=True)
+    stored = storage.read_table(spark, workdir)
+    p = plan(gold.changes(stored.where("flight_id > 1"), stored))
     assert p.count("Exchange ") == p.count("Exchange hashpartitioning(flight_id#") == 1
