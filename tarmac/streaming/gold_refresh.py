@@ -138,13 +138,14 @@ class GoldRefresher:
         u = self._read(self.usage).where(keep) if self._fs().exists(self.usage) else None
         r = self._read(self.routes) if self._fs().exists(self.routes) else None
         if u is None:
-            u = self.spark.createDataFrame([], "airline_id string, gate_id string, device_id string, "
+            u = self.spark.createDataFrame([], "gold_bucket int, airline_id string, gate_id string, device_id string, "
                                                "event_start_time timestamp_ntz, event_end_time timestamp_ntz, "
                                                "type_of_event string, usage_in_mins double, operation_flag string")
         if r is None:
             r = self.spark.createDataFrame([], "airline_id string, take_off_time timestamp_ntz, source string, "
                                                "destination string, type_of_flight string")
-        g = gold.gold_analysis(f, u, r).withColumn("gold_bucket", gold_bucket(self.buckets))
+        # Joined by bucket first, the rows come in the order of their folders; sorting them would take far more disk than gold.
+        g = gold.gold_analysis(f, u, r, part="gold_bucket")
         (g.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("gold_bucket")
          .parquet(self.gold))
 

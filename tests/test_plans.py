@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tarmac.jobs.common import Warehouse, load
 from tarmac.jobs.gold import silver_inputs
 from tarmac.plans import bronze, gold
@@ -57,6 +59,19 @@ def test_gold_reads_whole_flights_once(spark, workdir):
     assert plan(gold.gold_analysis(*stored_inputs(spark, workdir))).count("FileScan parquet [flight_id") == 1
 
 
+def test_gold_joined_by_bucket_needs_no_sort_to_be_stored_by_it(spark):
+    flights, usage, routes = boundary_inputs(spark)
+    bucket = F.pmod(F.xxhash64("airline_id", "gate_id"), F.lit(4)).cast("int")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        g = gold.gold_analysis(flights.withColumn("b", bucket), usage.withColumn("b", bucket), routes, part="b")
+        p = plan(g.sortWithinPartitions("b"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Sort [" not in p[:p.index("SortMergeJoin [")]
+
+
 def test_changes_of_gold_are_shuffled_once_by_flight(spark, workdir):
     storage.overwrite_table(spark, gold.gold_analysis(*boundary_inputs(spark)), workdir, keep_columns=True)
     stored = storage.read_table(spark, workdir)
