@@ -182,6 +182,17 @@ def _mapped(docs: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
     return docs.mapInArrow(task, ", ".join(f"{f.name} {types[f.type]}" for f in schema))
 
 
+def _suffixes(texts: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """Counts of suffixes, in parts that are still to be added up.
+
+    Nearly every part of a large corpus holds nearly every frequent phrase.  There are only as many tasks as run at a time,
+    so that a phrase is reported once by each of them and not once for every part of the files.
+    """
+    spark = texts.sparkSession
+    known = spark.sparkContext.broadcast(filters)
+    return _mapped(texts.coalesce(spark.sparkContext.defaultParallelism), lambda batches: _count_suffixes(batches, known.value), _LEAVES)
+
+
 def _grouped(leaves: DataFrame, group_leaves: int) -> DataFrame:
     """``leaves`` with ``root``, the length of the prefix that decides their group, and ``tree``, the group."""
     out = leaves.withColumn("root", F.lit(2))
@@ -251,9 +262,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, group_leaves: int = GROUP_L
         known = spark.sparkContext.broadcast(filters)
         runs = _mapped(texts, lambda batches, known=known: _count_runs(batches, known.value), _RUNS)
         filters = [*filters, _filter_of(runs.groupBy("run").agg(F.sum("n").alias("n")).where(frequent).select("run"))]
-    known = spark.sparkContext.broadcast(filters)
-    leaves = stored(_mapped(texts, lambda batches: _count_suffixes(batches, known.value), _LEAVES)
-                    .groupBy(*KEYS).agg(F.sum("n").alias("n")), "leaves")
+    leaves = stored(_suffixes(texts, filters).groupBy(*KEYS).agg(F.sum("n").alias("n")), "leaves")
     trees = _grouped(leaves, group_leaves).repartition("tree").sortWithinPartitions(*KEYS)
     nodes = _mapped(trees, lambda batches: _read_subtrees(batches, least), _LEAVES).groupBy(*KEYS).agg(F.sum("n").alias("n"))
     phrases = nodes.where(frequent).select(F.filter(F.array(*KEYS), lambda x: x != 0).alias("words"), "n")

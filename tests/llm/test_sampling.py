@@ -64,6 +64,15 @@ def test_phrases_equal_brute_force(spark, monkeypatch, group_leaves):
     assert got == brute_force_phrases(rows, 6, 40) and {r[0] for r in got} == {"en", "fr", "und"}
 
 
+def test_phrases_are_reported_once_by_each_running_task(spark):
+    """Counts of one phrase must not multiply with the number of parts that the texts lie in."""
+    texts = spark.range(40).selectExpr("'en' as lang", "'the cat sat' as text").repartition(40)
+    everything = [np.full(phrases.FILTER_BITS // 8, 255, np.uint8)] * 3
+    counts = phrases._suffixes(texts, everything).groupBy("w1").agg({"n": "sum", "*": "count"}).collect()
+    assert [r["sum(n)"] for r in counts] == [40, 40]
+    assert all(r["count(1)"] <= spark.sparkContext.defaultParallelism for r in counts)
+
+
 def test_phrase_scores_beyond_64_bits(spark):
     top, bottom = (10 ** 12,) * 2, (10 ** 9, 10 ** 12)
     row = spark.range(1).selectExpr(*[f"{v}L as {c}" for c, v in zip("anlr", (*top, *bottom), strict=True)])
