@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tarmac.plans import gold, silver
+from tarmac.sources import storage
 from tests.helpers import canon
 from tests.test_functions import FLIGHT_ROWS, FLIGHT_SCHEMA, GPU_ROWS, PCA_ROWS, ROUTE_ROWS, ROUTE_SCHEMA, USAGE_SCHEMA
 
@@ -76,3 +77,15 @@ def test_further_flight_columns_reach_gold(spark):
     assert set(g.columns) == {*gold.GOLD_COLUMNS, "tail_sign"}
     assert g.where("tail_sign = 'D-TEST'").count() == gold.gold_analysis(flights, usage, routes).count()
     assert gold.gold_analysis(flights.drop("flight_id"), usage, routes).count() > 0
+
+
+def test_gold_is_stored_by_many_short_tasks(spark, workdir, monkeypatch):
+    """One row read by the usage join becomes many written ones, so shuffle partitions stay smaller than usual."""
+    monkeypatch.setattr(gold, "TASK_INPUT", "1m")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    rows = spark.range(24_000).selectExpr("id", *[f"sha2(string(id + {i}e6), 512) AS c{i}" for i in range(5)])
+    gold.store_gold(spark, rows.repartition("id"), f"{workdir}/gold")
+    stored = storage.read_table(spark, f"{workdir}/gold")
+    assert stored.count() == 24_000
+    assert len(stored.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == size
